@@ -175,8 +175,9 @@ def run_summary(fact: DataFrame) -> DataFrame:
         F.min("date").alias("min_data_date"), F.max("date").alias("max_data_date"),
         F.count_if(anomaly).alias("anomaly_rows"),
         F.try_divide(F.lit(100.0) * F.count_if(anomaly), F.count("*")).alias("anomaly_rate_pct"),
-        F.count("online_model_forecast").alias("online_forecasts"),
-        F.count("prophet_forecast").alias("prophet_forecasts"))
+        *[(F.count(c) if c in fact.columns else F.lit(0).cast("long")).alias(name)
+          for c, name in [("online_model_forecast", "online_forecasts"),
+                          ("prophet_forecast", "prophet_forecasts")]])
 
 
 def build_star_schema(forecast: DataFrame, anomaly: DataFrame,

@@ -11,7 +11,7 @@ from demandlens.operators.anomaly import isolation_forest_anomalies as _forest
 from demandlens.operators.anomaly import label_anomalies as _label
 from demandlens.operators.forecast import online_sgd_forecast as _sgd
 from demandlens.operators.forecast import trend_seasonal_forecast as _trend
-from demandlens.operators.marts import model_scorecard
+from demandlens.operators.marts import model_scorecard as _scorecard
 from demandlens.plans.backtest import backtest_table
 from demandlens.sources.feed import read_feed
 from demandlens.sources.raw import table_path
@@ -150,7 +150,7 @@ def sgd_vs_naive_scorecard(spark: SparkSession, base: str) -> DataFrame:
     panel = _panel(spark, base)
     sn = TS.seasonal_naive(panel).select(*KEYS, "seasonal_naive_forecast")
     fc = _sgd(panel).join(sn, on=KEYS)
-    return model_scorecard(fc, models=[("online_sgd", "online_model_forecast"),
+    return _scorecard(fc, models=[("online_sgd", "online_model_forecast"),
                                        ("seasonal_naive_7d", "seasonal_naive_forecast")])
 
 
