@@ -328,3 +328,21 @@ def prune_sparse_columns(spark: SparkSession, base: str) -> DataFrame:
     from demandlens.session import cut_lineage
     cleaned = cut_lineage(P.clean_source_files(_cleaning_rows(spark, base)))
     return P.missingness_report(cleaned, P.combine_files(cleaned))
+
+
+def cleaning_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per source file and cleaning rule: rows in, out and removed, values changed."""
+    return P.cleaning_audit(_cleaning_rows(spark, base))
+
+
+def panel_from_raw_sales(spark: SparkSession, base: str) -> DataFrame:
+    """The gap-free daily category panel built from the raw exports via full cleaning."""
+    from demandlens.plans.refresh import panel_from_cleaned
+    return panel_from_cleaned(P.clean_sales(_cleaning_rows(spark, base)))
+
+
+def daily_refresh(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """End-to-end refresh from the raw exports to a validated, published star schema."""
+    from demandlens.plans.refresh import daily_refresh as _refresh
+    from demandlens.session import run_folder
+    return _refresh(spark, base, root or run_folder(spark, "star_schema"))
