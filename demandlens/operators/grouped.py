@@ -17,3 +17,16 @@ def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
             spark.sparkContext.defaultParallelism)
     return df.repartition(n, *keys)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions by value into tasks that use them.
+
+    Grouped Pandas functions and per-file readers call helpers from this
+    package; shipping them by value means Python workers need not have the
+    package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
