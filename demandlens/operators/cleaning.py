@@ -155,8 +155,9 @@ def impute_group_median(df: DataFrame, fields=IMPUTE_FIELDS, group=(FILE, "categ
                         fallback=(FILE,), exact: bool = True) -> DataFrame:
     """Nulls take the median of their (file, category), else of their file.
 
-    One aggregate over grouping sets computes both levels for every field;
-    ``exact=False`` uses ``percentile_approx`` for very large groups.
+    One grouped aggregate per level computes every field's median (the
+    per-value counts fold on the map side); ``exact=False`` uses
+    ``percentile_approx`` for very large groups.
     """
     fields = [f for f in fields if f in df.columns]
     group, fallback = list(group), list(fallback)
@@ -164,15 +165,8 @@ def impute_group_median(df: DataFrame, fields=IMPUTE_FIELDS, group=(FILE, "categ
     def med(f):
         return F.median(f) if exact else F.percentile_approx(f, 0.5, 10000).cast("double")
 
-    keys = list(dict.fromkeys(group + fallback))
-    stats = (df.select(*keys, *fields)
-             .rollup(*keys)
-             .agg(*[med(f).alias(f"_m_{f}") for f in fields],
-                  F.grouping_id().alias("_gid")))
-    n_extra = len(keys) - len(fallback)
-    fine = stats.where(F.col("_gid") == 0).drop("_gid")
-    coarse = (stats.where(F.col("_gid") == (1 << n_extra) - 1)
-              .select(*fallback, *[F.col(f"_m_{f}").alias(f"_c_{f}") for f in fields]))
+    fine = df.groupBy(*group).agg(*[med(f).alias(f"_m_{f}") for f in fields])
+    coarse = df.groupBy(*fallback).agg(*[med(f).alias(f"_c_{f}") for f in fields])
     j = df.join(fine, on=group, how="left").join(coarse, on=fallback, how="left")
     cols = {}
     for f in fields:

@@ -108,8 +108,12 @@ def label_anomalies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def backtest_forecast_anomaly(spark: SparkSession, base: str) -> DataFrame:
-    """Walk-forward forecasts, anomaly flags and model log of every category-day."""
-    return backtest_table(_panel(spark, base))
+    """Walk-forward forecasts, anomaly flags and model log of every category-day.
+
+    The panel is materialized once: every model reads it.
+    """
+    from demandlens.session import cut_lineage
+    return backtest_table(cut_lineage(_panel(spark, base)))
 
 
 def gap_day_report(spark: SparkSession, base: str) -> DataFrame:
