@@ -30,6 +30,7 @@ from demandlens.operators.dedup import dedup_transactions as _dedup_ids
 from demandlens.operators.dedup import id_dedup_loss
 from demandlens.plans import cleaning as P
 from demandlens.schema import CANONICAL_FIELDS, IMPUTE_FIELDS, PRICE_FIELDS, missing_required
+from demandlens.session import cut_lineage
 from demandlens.sources.raw import (
     RAW_TABLES,
     accepted_file,
@@ -220,9 +221,15 @@ def fill_unknown(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _valid_rows(spark, base) -> DataFrame:
-    """Rows surviving both row filters, with normalized category and parsed numbers."""
+    """Rows surviving both row filters, with normalized category and parsed numbers.
+
+    Materialized once: the group statistics and the rows they are joined
+    back to both read it, so parsing runs once.
+    """
     rows = C.parse_numeric_fields(_critical(spark, base), WINSOR_FIELDS)
-    return C.drop_impossible_rows(C.drop_missing_critical(rows), WINSOR_FIELDS)
+    rows = C.drop_impossible_rows(C.drop_missing_critical(rows), WINSOR_FIELDS)
+    return cut_lineage(rows.select("source_table", "src_file", "src_row", "category",
+                                   *WINSOR_FIELDS))
 
 
 def impute_group_median(spark: SparkSession, base: str) -> DataFrame:
@@ -287,7 +294,10 @@ def _customer_rows(spark, base) -> DataFrame:
     rows = rows.withColumns({"gender": normalize_gender("gender"),
                              "state": normalize_label("state"), "city": normalize_label("city"),
                              "region": normalize_label("region")})
-    return C.fill_unknown(rows, ["gender"])
+    rows = C.fill_unknown(rows, ["gender"]).select(
+        "source_table", "src_file", "src_row", "customer_id", "gender", "gender_was_imputed",
+        "state", "city", "region", "transaction_date")
+    return cut_lineage(rows)
 
 
 def resolve_gender_conflicts(spark: SparkSession, base: str) -> DataFrame:
