@@ -192,3 +192,23 @@ def build_star_schema(forecast: DataFrame, anomaly: DataFrame,
         "kpi_summary_by_category": category_kpis(fact),
         "model_performance": model_scorecard(fact),
     }
+
+
+# Sink order of each published table: rows of a series together, by date.
+OUTPUT_ORDER = {"fact_forecast_anomaly": ["category", "date"], "dim_date": ["date"],
+                "kpi_summary_by_category": ["category"],
+                "model_performance": ["scope", "category", "model"],
+                "cleaned_sales": ["transaction_date"], "daily_panel": ["category", "date"]}
+
+
+def order_output(df: DataFrame, table: str, total: bool = False) -> DataFrame:
+    """Order a table for its sink.
+
+    By default rows are sorted within each output partition (no extra
+    shuffle; files get tight min/max statistics for readers' filters);
+    ``total`` asks for one global order (a range-partitioned sort).
+    """
+    keys = [k for k in OUTPUT_ORDER.get(table, []) if k in df.columns]
+    if not keys:
+        return df
+    return df.orderBy(*keys) if total else df.sortWithinPartitions(*keys)

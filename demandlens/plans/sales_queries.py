@@ -320,7 +320,7 @@ def conflict_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _cleaning_rows(spark, base) -> DataFrame:
-    return canonical_rows(spark, base, with_layout=True)
+    return canonical_rows(spark, base, with_layout=True, require=True)
 
 
 def clean_source_file(spark: SparkSession, base: str) -> DataFrame:

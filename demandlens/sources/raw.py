@@ -14,7 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.schema import CANONICAL_FIELDS, PROVENANCE, header_mapping, match_headers
+from demandlens.schema import (
+    CANONICAL_FIELDS,
+    PROVENANCE,
+    header_mapping,
+    match_headers,
+    require_fields,
+)
 
 # The three raw export layouts.
 RAW_TABLES = ["pos_export", "web_orders", "stall_ledger"]
@@ -106,15 +112,20 @@ def present_fields(df: DataFrame) -> set[str]:
 
 
 def canonical_rows(spark: SparkSession, base: str, tables=RAW_TABLES,
-                   accepted_only: bool = True, with_layout: bool = False) -> DataFrame:
+                   accepted_only: bool = True, with_layout: bool = False,
+                   require: bool = False) -> DataFrame:
     """All raw rows under canonical names, one projection per layout, unioned.
 
     With ``accepted_only`` rows of files the cleaning job skips are filtered
-    at the scan (the name filter pushes into the Parquet reader).
+    at the scan (the name filter pushes into the Parquet reader). With
+    ``require`` a layout lacking a field the cleaning and forecasting jobs
+    need is rejected with an error naming it and the missing fields.
     """
     parts = []
     for t in tables:
         raw = read_table(spark, base, t)
+        if require:
+            require_fields(t, present_fields(raw))
         if accepted_only:
             raw = raw.where(accepted_file("src_file"))
         parts.append(canonical_projection(raw, t, with_layout=with_layout))
