@@ -149,14 +149,17 @@ def _normalize_distinct(spark, base, field, fn) -> DataFrame:
 
 
 def normalize_gender_values(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct raw gender value and its Male/Female/Kids/Unisex label."""
     return _normalize_distinct(spark, base, "gender", normalize_gender)
 
 
 def normalize_country_values(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct raw country value, codes upper-cased and names title-cased."""
     return _normalize_distinct(spark, base, "country", normalize_country)
 
 
 def normalize_channel_values(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct raw sales channel and its normalized label."""
     return _normalize_distinct(spark, base, "channel", normalize_channel)
 
 

@@ -68,18 +68,22 @@ def build_star_schema(spark: SparkSession, base: str) -> DataFrame:
 
 
 def model_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Count, MAE, RMSE and WAPE of each forecaster, overall and per category."""
     return M.model_scorecard(_fact(spark, base))
 
 
 def category_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Units, revenue, daily average, anomaly days and rate, and mean errors per category."""
     return M.category_kpis(_fact(spark, base))
 
 
 def date_dimension(spark: SparkSession, base: str) -> DataFrame:
+    """One row per day over the fact's date range, with calendar attributes."""
     return M.date_dimension(_fact(spark, base))
 
 
 def run_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One-row health metrics of the fact table."""
     return M.run_summary(_fact(spark, base))
 
 
