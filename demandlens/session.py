@@ -21,7 +21,7 @@ def build_session(master: str | None = None, app_name: str = "demandlens",
 
     UTC session time zone (feed dates are UTC calendar dates), adaptive query
     execution with skew-join splitting (customer and category keys can be very
-    hot), and the web UI off.
+    hot), the RocksDB state store for streaming state, and the web UI off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +32,10 @@ def build_session(master: str | None = None, app_name: str = "demandlens",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (event IDs, open days, per-series models) lives in RocksDB on
+        # local disk with incremental checkpoints, not in executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
