@@ -6,6 +6,8 @@ those of its words in turn. Words repeat, so each is encoded once per worker.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 
 #: Words that a worker remembers; beyond it, it starts afresh.
@@ -16,6 +18,8 @@ class WordTokenizer:
     """Encodes texts with the tokenizer file at ``path``; ids come as packed ``dtype`` bytes."""
 
     def __init__(self, path: str):
+        # A task has one core; threads of its own would only wait for it.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
