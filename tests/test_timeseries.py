@@ -4,6 +4,7 @@ import datetime
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from demandlens.operators import kernels
 from demandlens.operators import timeseries as TS
@@ -114,3 +115,9 @@ def test_scorecard_metrics(spark):
     overall = [r for r in rows if r.scope == "overall"][0]
     assert (overall.observations, overall.mae, overall.rmse, overall.wape_pct) == \
         (2, 1.5, 1.5811, 30.0)
+
+
+def test_a_non_finite_total_fails_whichever_columns_are_kept(spark):
+    rows = daily(spark, [(datetime.date(2024, 1, 1), "a", 1, float("inf"), 1.0, 1)])
+    with pytest.raises(Exception, match="non-finite"):
+        TS.fill_calendar_gaps(rows).select("date", "units_sold").collect()
