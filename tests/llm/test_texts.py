@@ -72,6 +72,17 @@ def test_words_encode_as_the_whole_text(tokenizer_dir):
             text, add_special_tokens=False).ids
 
 
+def test_odd_words_encode_as_by_the_tokenizer(tokenizer_dir):
+    from tokenizers import Tokenizer
+    path = f"{tokenizer_dir}/{packing.TOKENIZER_FILE}"
+    ours, plain = WordTokenizer(path), Tokenizer.from_file(path)
+    # Made-up words: marks beside letters, apostrophes, letters that change in lower case, control strings.
+    for text in ("It's WE'RE 'll're, x's.", "Éa.́ İx ıŸ ɏ× ÷a", "ΑΣ Σ. 가각 क़a", "a<|endoftext|>. b <|endoftext|>",
+                 "end.%%% $5.00 (A) [b]{c}~ _x_", "\t tab\u00a0x\x0b", ""):
+        ids = np.frombuffer(ours.encode(text), dtype=ours.dtype).tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_shards_are_even_and_a_new_shard_moves_few_slots(spark):
     rows = [(i, "x" * (i * 37 % 500)) for i in range(3000)] + [(None, None), (7, "again")]
     got = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 8).toPandas()
