@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandlens.llm.tables import store
-from demandlens.llm.tokens import WordTokenizer
+from demandlens.llm.tokens import worker_tokenizer
 
 WINDOW = 4096
 #: Queues of their own; all smaller sources share one more. The rounding needs window >= queues^2.
@@ -68,7 +68,7 @@ class Allowance:
 
 def _tokenize(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     def run(batches):
-        tokenizer, part, seen = WordTokenizer(path), TaskContext.get().partitionId(), {}
+        tokenizer, part, seen = worker_tokenizer(path), TaskContext.get().partitionId(), {}
         end = np.array([end_id], dtype=tokenizer.dtype).tobytes()
         for batch in batches:
             ids, starts, lengths = [], [], []

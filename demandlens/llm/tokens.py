@@ -9,11 +9,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 
-#: Words that a worker remembers; beyond it, it starts afresh.
-WORDS_KEPT = 500_000
+#: Words that a worker remembers (some 200 MB); beyond it, it starts afresh.
+WORDS_KEPT = 1_000_000
 
 #: Latin letters, and after them ASCII marks other than the apostrophe, which can begin a token with letters.
 #: The one letter left out (capital I with a dot) gets a combining mark in lower case.
@@ -69,3 +70,9 @@ class WordTokenizer:
         kind = "H" if self.dtype.itemsize == 2 else "I"
         for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self._known[word] = array(kind, code.ids).tobytes()
+
+
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker; the tasks that it runs in turn share what it learned."""
+    return WordTokenizer(path)
