@@ -139,7 +139,9 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
                 out["loss_chars"].append(len(loss))
                 out["loss_sha256"].append(hashlib.sha256(loss.encode()).hexdigest())
                 out["formatted_chars"].append(len(row["formatted"]))
-            yield pa.RecordBatch.from_pydict({"conv_id": batch.column("conv_id"), **out})
+            kinds = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("conv_id"), *map(pa.array, out.values(), kinds)], names=["conv_id", *out])
 
     kind = rows.schema["conv_id"].dataType.simpleString()
     return formatted.select("conv_id", "formatted", "starts", "ends", "loss").mapInArrow(

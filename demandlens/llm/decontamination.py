@@ -147,9 +147,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     blocks = max(1, -(-benchmark.count() // ITEMS_AT_ONCE))
     found = None
     for block in range(blocks):
-        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        items = [hash_words([r.text.encode()])[0] for r in rows]
-        shared = spark.sparkContext.broadcast(([r.item_id for r in rows], items, item_keys(items)))
+        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        items = [hash_words([text.encode()])[0] for text in rows["text"].to_pylist()]
+        shared = spark.sparkContext.broadcast((rows["item_id"].combine_chunks(), items, item_keys(items)))
         leaks = docs.select("doc_id", "text").where("text is not null").mapInArrow(
             _finder(shared), f"doc_id {kinds[0]}, item_id {kinds[1]}, edits int")
         found = leaks if found is None else found.unionByName(leaks)
@@ -164,8 +164,9 @@ def _finder(shared):
             for at in range(0, len(texts), TEXTS):
                 found = leaks_in(texts.slice(at, TEXTS).to_pylist(), items, keys)
                 docs = pa.array([at + text for text, _, _ in found], pa.int32())
+                of = pa.array([item for _, item, _ in found], pa.int32())
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id").take(docs), "item_id": [ids[i] for _, i, _ in found],
+                    "doc_id": batch.column("doc_id").take(docs), "item_id": ids.take(of),
                     "edits": pa.array([n for _, _, n in found], pa.int32())})
     return run
 

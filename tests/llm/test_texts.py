@@ -127,6 +127,15 @@ def test_edited_benchmark_items_are_found(spark):
     assert got == {(1, 7, 0), (2, 7, 2)}
 
 
+def test_leaks_in_few_of_many_documents(spark):
+    item = "which of these seven planets has the most moons in the sky"
+    rows = [(i, item if i == 700 else f"plain words of number {i}") for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([("a", item)], "item_id string, text string")
+    assert [tuple(r) for r in find_leaks(docs, benchmark).collect()] == [(700, "a", 0)]
+    assert find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
 def test_licences_in_other_words(spark):
     rows = [(1, "text\n  LICENCED under the MIT Licence!\nmore"), (2, "Copyright 2020 Somebody\n" + dict(
         licenses.known_texts())["ISC"].upper()), (3, "MIT is a school"), (4, None), (5, "")]
