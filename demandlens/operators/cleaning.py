@@ -24,6 +24,7 @@ from demandlens.functions import (
     parse_sale_date,
     strip_ws,
 )
+from demandlens.operators.grouped import join_split
 from demandlens.schema import (
     IMPUTE_FIELDS,
     PRICE_FIELDS,
@@ -108,7 +109,7 @@ def normalize_discount(df: DataFrame, raw: str = "discount_applied", out: str |
     """Replace the raw discount by a rate, inferring one scale per file."""
     out = out or raw
     scales = discount_scales(df, raw, by)
-    j = df.join(scales, on=by, how="left")
+    j = join_split(df, scales, [by])
     j = j.withColumn(out, discount_rate(F.col(raw), F.col("scale")))
     return j if keep_scale else j.drop("scale")
 
@@ -167,7 +168,7 @@ def impute_group_median(df: DataFrame, fields=IMPUTE_FIELDS, group=(FILE, "categ
 
     fine = df.groupBy(*group).agg(*[med(f).alias(f"_m_{f}") for f in fields])
     coarse = df.groupBy(*fallback).agg(*[med(f).alias(f"_c_{f}") for f in fields])
-    j = df.join(fine, on=group, how="left").join(coarse, on=fallback, how="left")
+    j = join_split(join_split(df, fine, group), coarse, fallback)
     cols = {}
     for f in fields:
         fill = F.coalesce(F.col(f"_m_{f}"), F.col(f"_c_{f}"))
@@ -204,7 +205,7 @@ def winsorize_iqr(df: DataFrame, fields=("price_per_unit", "cost_price", "sellin
     if not fields:
         return df
     fences = iqr_fences(df, fields, group, exact, accuracy)
-    j = df.join(fences, on=list(group), how="left")
+    j = join_split(df, fences, list(group))
     cols, capped = {}, []
     for f in fields:
         q = F.col(f"_q_{f}")

@@ -1,4 +1,4 @@
-"""Partitioning for grouped Pandas functions.
+"""Partitioning for grouped Pandas functions and for joins on hot keys.
 
 Model inputs are small in bytes but costly in Python time per group, so
 adaptive execution would coalesce their shuffle into very few tasks. An
@@ -10,6 +10,10 @@ it adds no second shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Parts that a key's rows are dealt out to in a join with per-key values.
+SPLITS = 16
 
 
 def spread_by(df: DataFrame, *keys: str) -> DataFrame:
@@ -19,6 +23,20 @@ def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys)
 
 
+def join_split(rows: DataFrame, values: DataFrame, on: list[str], splits: int = SPLITS) -> DataFrame:
+    """Left join of ``rows`` with per-key ``values``, each key's rows dealt out to ``splits`` parts.
+
+    A key with a large share of the rows, or none at all (null), thus doesn't
+    end up in one task. ``values`` has one row per key and is repeated for each
+    part. The part follows from the row's content, so a recomputed task deals
+    alike.
+    """
+    content = [c for c in rows.columns if c not in on]
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*content), F.lit(splits)))
+    repeated = values.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(splits - 1).cast("long"))))
+    return dealt.join(repeated, on=[*on, "_part"], how="left").drop("_part")
+
+
 def ship_by_value(module_name: str) -> None:
     """Pickle a module's functions by value into tasks that use them.
 

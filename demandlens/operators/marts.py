@@ -186,8 +186,12 @@ def build_star_schema(forecast: DataFrame, anomaly: DataFrame,
     if validate:
         require_valid_stages(forecast, anomaly)
     fact = build_fact(forecast, anomaly)
+    return {"fact_forecast_anomaly": fact, **side_tables(fact)}
+
+
+def side_tables(fact: DataFrame) -> dict[str, DataFrame]:
+    """The three published tables that follow from the fact table."""
     return {
-        "fact_forecast_anomaly": fact,
         "dim_date": date_dimension(fact),
         "kpi_summary_by_category": category_kpis(fact),
         "model_performance": model_scorecard(fact),

@@ -165,3 +165,9 @@ def demand_alert_slice(spark: SparkSession, base: str) -> DataFrame:
     return z.where("z_score_flag").select(
         *KEYS, F.col("units_sold").alias("actual_units"), "z_score", "seasonal_naive_forecast",
         F.when(F.col("z_score") > 0, "spike").otherwise("drop").alias("direction"))
+
+
+def explain_demand_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The stores behind every abnormal category-day: what each sold then and usually sells."""
+    sales = TS.prepare_feed_sales(_feed(spark, base), extra=("store_code",))
+    return TS.alert_stores(_panel(spark, base), sales)

@@ -484,6 +484,21 @@ SELECT zs.date, zs.category, zs.actual_units, zs.z_score, sn.seasonal_naive_fore
 FROM zs JOIN sn USING (date, category) WHERE zs.z_score_flag
 """
 
+EXPLAIN_DEMAND_ALERTS_SQL = f"""
+WITH {_STATS_CTE},
+sold AS (SELECT p.*, t.store_code
+         FROM p JOIN (SELECT feed_id, min(store_code) AS store_code FROM till_feed GROUP BY feed_id) t
+           USING (feed_id)),
+alerts AS (SELECT zs.date, zs.category, zs.z_score, st.prior_n
+           FROM zs JOIN st USING (date, category) WHERE zs.z_score_flag)
+SELECT a.date, a.category, s.store_code, a.z_score,
+  CAST(coalesce(sum(s.quantity) FILTER (s.date = a.date), 0) AS BIGINT) AS actual_units,
+  coalesce(sum(s.quantity) FILTER (s.date < a.date), 0) / a.prior_n AS usual_units,
+  actual_units - usual_units AS excess_units
+FROM alerts a JOIN sold s ON s.category = a.category AND s.date <= a.date
+GROUP BY a.date, a.category, s.store_code, a.z_score, a.prior_n
+"""
+
 REFIT_SCHEDULE_SQL = f"""
 WITH {_FEED_CTE}
 SELECT date, category, day_index, day_index + 1 AS history_size,

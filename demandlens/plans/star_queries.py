@@ -10,6 +10,7 @@ from demandlens.operators.checks import star_schema_checks
 from demandlens.operators.forecast import forecast_errors as _errors
 from demandlens.operators.forecast import production_forecast as _production
 from demandlens.plans.publish import publish_star_schema as _publish
+from demandlens.plans.publish import read_version
 from demandlens.session import run_folder
 from demandlens.sources.raw import table_path
 from demandlens.sources.stage import read_anomaly_stage, read_forecast_stage
@@ -62,9 +63,12 @@ def _fact(spark, base) -> DataFrame:
     return M.build_fact(f, a)
 
 
-def build_star_schema(spark: SparkSession, base: str) -> DataFrame:
-    """The published fact table (the side tables come from the same fact)."""
-    return _fact(spark, base)
+def build_star_schema(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Publish the fact table and its three side tables as one version; returns the fact as written."""
+    root = root or run_folder(spark, "star_schema")
+    if not publish_star_schema(spark, base, root).first()["published"]:
+        raise ValueError("the star schema failed its publication checks; health_check names them")
+    return read_version(spark, root)["fact_forecast_anomaly"]
 
 
 def model_scorecard(spark: SparkSession, base: str) -> DataFrame:
@@ -95,6 +99,5 @@ def health_check(spark: SparkSession, base: str) -> DataFrame:
 
 def publish_star_schema(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Build, write as a new version, check, and make current only if all checks pass."""
-    f, a = _stages(spark, base)
-    tables = M.build_star_schema(f, a)
+    tables = {"fact_forecast_anomaly": _fact(spark, base)}
     return _publish(spark, tables, root or run_folder(spark, "star_schema"))
