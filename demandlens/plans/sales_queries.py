@@ -67,12 +67,10 @@ def scan_sales_folder(spark: SparkSession, base: str) -> DataFrame:
                     .withColumn("source_table", F.lit(t)) for t in RAW_TABLES])
     files = files.withColumn("accepted", accepted_file("src_file"))
     order = F.row_number().over(Window.partitionBy("accepted").orderBy("src_file"))
-    n_accepted = files.agg(F.count_if("accepted")).scalar()
+    if files.where("accepted").isEmpty():
+        raise ValueError("no CSV or XLSX source file found")
     return files.select(
-        "src_file", "source_table",
-        F.when(n_accepted == 0, F.raise_error(F.lit("no CSV or XLSX source file found"))
-               .cast("boolean")).otherwise(F.col("accepted")).alias("accepted"),
-        F.col("rows").cast("long"),
+        "src_file", "source_table", "accepted", F.col("rows").cast("long"),
         F.when(F.col("accepted"), order).cast("int").alias("file_order"))
 
 
