@@ -16,6 +16,7 @@ from demandlens.operators import kernels
 from demandlens.operators.grouped import spread_by
 from demandlens.operators.timeseries import (
     REFIT_EVERY,
+    SEASON,
     SERIES,
     TRAIN_WINDOW,
     WARMUP_DAYS,
@@ -106,6 +107,45 @@ def trend_seasonal_forecast(panel: DataFrame, **kw) -> DataFrame:
         "date", "category", "refit_index", "prophet_forecast")
 
 
+COMING_SCHEMA = ("date date, category string, horizon int, seasonal_naive_forecast double, "
+                 "online_model_forecast double, prophet_forecast double")
+
+
+def forecast_coming_days(panel: DataFrame, days: int = SEASON, series: str = SERIES, warmup: int = WARMUP_DAYS,
+                         every: int = REFIT_EVERY, window: int = TRAIN_WINDOW) -> DataFrame:
+    """Forecasts of the ``days`` (at most 7) after each series' own last day, by all three models.
+
+    The online learner has seen the last day; the trend model is that of the
+    latest refit. A model without enough history gives null.
+    """
+    if not 0 < days <= SEASON:
+        raise ValueError(f"days must be from 1 to {SEASON}")
+    rows = panel.select(F.col(series).alias("category"), F.unix_date("date").alias("epoch_day"), "units_sold")
+
+    def predict(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("epoch_day")
+        epoch, units, n = pdf["epoch_day"].to_numpy(), pdf["units_sold"].to_numpy(dtype=float), len(pdf)
+        ahead = np.arange(1, days + 1)
+        index, coming = np.arange(n + days), np.concatenate([epoch, epoch[-1] + ahead])
+        weekday = (coming + 3) % 7  # day 0 was a Thursday
+        x = kernels.features(index, weekday, weekday >= 5)
+        _, w, b = kernels.sgd_fold(x[:n], units, np.zeros(kernels.N_FEATURES), 0.0, 0)
+        trend = np.full(days, np.nan)
+        if n > warmup:
+            refit = warmup + (n - 1 - warmup) // every * every
+            known = slice(max(0, refit - window + 1), refit + 1)
+            trend = kernels.trend_seasonal_fit_predict(index[known], epoch[known], units[known], index[n:], coming[n:])
+        week = np.concatenate([np.full(SEASON, np.nan), units])[-SEASON:][:days]
+        return pd.DataFrame({"date": pd.to_datetime(coming[n:], unit="D").date, "category": pdf["category"].iloc[0],
+                             "horizon": ahead.astype("int32"), "seasonal_naive_forecast": week,
+                             "online_model_forecast": kernels.emit_forecast(x[n:] @ w + b, index[n:], warmup),
+                             "prophet_forecast": trend})
+
+    out = spread_by(rows, "category").groupBy("category").applyInPandas(predict, COMING_SCHEMA)
+    models = ["seasonal_naive_forecast", "online_model_forecast", "prophet_forecast"]
+    return production_forecast(out.withColumns({m: F.nanvl(m, F.lit(None).cast("double")) for m in models}))
+
+
 def production_forecast(df: DataFrame) -> DataFrame:
     """First non-null of seasonal naive, trend model and online forecast, with its name."""
     sn, pr, on = (F.col("seasonal_naive_forecast"), F.col("prophet_forecast"),

@@ -9,12 +9,17 @@ from demandlens.functions import strip_ws
 from demandlens.operators import timeseries as TS
 from demandlens.operators.anomaly import isolation_forest_anomalies as _forest
 from demandlens.operators.anomaly import label_anomalies as _label
+from demandlens.operators.forecast import forecast_coming_days
 from demandlens.operators.forecast import online_sgd_forecast as _sgd
 from demandlens.operators.forecast import trend_seasonal_forecast as _trend
 from demandlens.operators.marts import model_scorecard as _scorecard
 from demandlens.plans.backtest import backtest_table
+from demandlens.plans.publish import save_table
+from demandlens.plans.restate import DAILY_TABLE, restate_daily_totals
+from demandlens.session import run_folder
 from demandlens.sources.feed import read_feed
 from demandlens.sources.raw import table_path
+from demandlens.streaming.feed import daily_totals_batch
 
 KEYS = ["date", "category"]
 
@@ -67,6 +72,18 @@ def seasonal_naive(spark: SparkSession, base: str) -> DataFrame:
         *KEYS, F.col("units_sold").alias("actual_units"), "seasonal_naive_forecast")
 
 
+def forecast_next_week(spark: SparkSession, base: str) -> DataFrame:
+    """Demand of every category on the seven days after its last one, to order stock by."""
+    return forecast_coming_days(_panel(spark, base))
+
+
+def restate_late_days(spark: SparkSession, base: str) -> DataFrame:
+    """Days whose published totals lacked late deliveries, with their numbers before and after."""
+    root = run_folder(spark, "daily-totals")
+    save_table(daily_totals_batch(_feed(spark, base)), root, DAILY_TABLE)
+    return restate_daily_totals(spark, daily_aggregate(spark, base), root)
+
+
 def refit_schedule(spark: SparkSession, base: str) -> DataFrame:
     """Model log: day index, history size and refit days."""
     return TS.refit_schedule(_panel(spark, base)).select(

@@ -442,6 +442,18 @@ PREPARE_FEED_SALES_SQL = f"WITH {_FEED_CTE} SELECT * FROM p"
 DAILY_AGGREGATE_SQL = f"WITH {_FEED_CTE} SELECT * FROM d"
 FILL_CALENDAR_GAPS_SQL = f"WITH {_FEED_CTE} SELECT * FROM panel"
 
+RESTATE_LATE_DAYS_SQL = f"""
+WITH {_FEED_CTE},
+seen AS (SELECT DISTINCT feed_id FROM till_feed
+         WHERE epoch_us(received_ts) - epoch_us(event_ts) <= CAST(72 AS BIGINT) * 3600 * 1000000),
+b AS (SELECT date, category, CAST(sum(quantity) AS BIGINT) AS units, sum(revenue) AS revenue,
+        count(*) AS n FROM p SEMI JOIN seen USING (feed_id) GROUP BY date, category)
+SELECT date, category, coalesce(b.units, 0) AS published_units, d.units_sold AS corrected_units,
+  coalesce(b.revenue, 0) AS published_revenue, d.revenue AS corrected_revenue,
+  coalesce(b.n, 0) AS published_transactions, d.n_transactions AS corrected_transactions
+FROM d LEFT JOIN b USING (date, category) WHERE coalesce(b.n, 0) != d.n_transactions
+"""
+
 CALENDAR_FEATURES_SQL = f"""
 WITH {_FEED_CTE}
 SELECT date, category, day_index, day_of_week, is_weekend, day_index / 365.25 AS f_trend,

@@ -42,6 +42,7 @@ from demandlens.sources.raw import (
     read_raw_with_na_tokens as _read_raw,
     read_table,
 )
+from demandlens.sources.workbooks import canonical_workbooks
 
 ID_TABLES = ["pos_export", "web_orders"]
 WINSOR_FIELDS = ["cost_price", "selling_price", "price_per_unit", "quantity"]
@@ -329,6 +330,11 @@ def clean_source_file(spark: SparkSession, base: str) -> DataFrame:
     return P.clean_source_files(_cleaning_rows(spark, base)).drop("_fields")
 
 
+def ingest_workbooks(spark: SparkSession, base: str) -> DataFrame:
+    """The sales rows of all partner workbooks under canonical field names."""
+    return canonical_workbooks(read_table(spark, base, "workbooks"), {"voucher_no": "transaction_id"}).drop("_fields")
+
+
 def clean_sales(spark: SparkSession, base: str) -> DataFrame:
     """The cleaned, combined, audited transaction table of the cleaning stage."""
     return P.clean_sales(_cleaning_rows(spark, base))

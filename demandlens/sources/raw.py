@@ -87,14 +87,16 @@ def header_matches(spark: SparkSession, base: str, tables=RAW_TABLES):
 
 def canonical_projection(df: DataFrame, source_table: str,
                          fields: list[str] = CANONICAL_FIELDS,
-                         with_layout: bool = False) -> DataFrame:
+                         with_layout: bool = False,
+                         aliases: dict[str, str] | None = None) -> DataFrame:
     """Rename a raw layout to canonical fields; absent fields are null text.
 
     NA tokens become nulls; values otherwise stay as read. With
     ``with_layout`` a constant ``_fields`` column lists the canonical fields
     the layout carries, for rules that treat "absent" unlike "null".
+    ``aliases`` adds header names (header to field).
     """
-    mapping = header_mapping([c for c in df.columns if c not in PROVENANCE])
+    mapping = header_mapping([c for c in df.columns if c not in PROVENANCE], aliases=aliases)
     cols = [
         (na_to_null(F.col(mapping[f])) if f in mapping else F.lit(None).cast("string")).alias(f)
         for f in fields
@@ -107,8 +109,8 @@ def canonical_projection(df: DataFrame, source_table: str,
                      F.col("src_file"), F.col("src_row"), *extra)
 
 
-def present_fields(df: DataFrame) -> set[str]:
-    return set(header_mapping([c for c in df.columns if c not in PROVENANCE]))
+def present_fields(df: DataFrame, aliases: dict[str, str] | None = None) -> set[str]:
+    return set(header_mapping([c for c in df.columns if c not in PROVENANCE], aliases=aliases))
 
 
 def canonical_rows(spark: SparkSession, base: str, tables=RAW_TABLES,
