@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 #: Names under which notices cite a licence, by SPDX identifier.
 NAMES = {
     "MIT": ["MIT License", "MIT"],
@@ -71,13 +73,24 @@ LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON A
 CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE,
 EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+#: Longer licences, a file each.
+_FILES = Path(__file__).parent / "full_texts"
+#: Ends the terms; what follows tells how to apply them and is often left out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 #: Whole licences, without their copyright lines.
 FULL_TEXTS = {
     "MIT": _MIT,
     "ISC": _ISC,
     "BSD-2-Clause": _BSD_OPENING + _BSD_CLOSING,
     "BSD-3-Clause": _BSD_OPENING + _BSD_THIRD + _BSD_CLOSING,
-}
+} | {path.stem: path.read_text(encoding="utf-8") for path in sorted(_FILES.glob("*.txt"))}
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """(licence, text) of all whole licences; also without what follows their terms."""
+    terms = [(spdx, text.split(_END_OF_TERMS)[0]) for spdx, text in FULL_TEXTS.items() if _END_OF_TERMS in text]
+    return list(FULL_TEXTS.items()) + terms + [(spdx, f"{text}\n{_END_OF_TERMS}") for spdx, text in terms]
 
 
 def known_texts() -> list[tuple[str, str]]:
@@ -85,6 +98,5 @@ def known_texts() -> list[tuple[str, str]]:
     notices = [(spdx, notice.format(name)) for spdx, names in NAMES.items() for name in names
                for notice in NOTICES]
     notices += [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES]
-    titled = [(spdx, f"{name}\n{FULL_TEXTS[spdx]}") for spdx, names in NAMES.items() if spdx in FULL_TEXTS
-              for name in names]
-    return notices + titled + list(FULL_TEXTS.items())
+    titled = [(spdx, f"{name}\n{text}") for spdx, text in whole_texts() for name in NAMES[spdx]]
+    return notices + titled + whole_texts()

@@ -1,5 +1,7 @@
 """Chat formatting, packing, sharding, language ID, decontamination, licences and secrets."""
 
+import textwrap
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -143,6 +145,19 @@ def test_licences_in_other_words(spark):
     assert {(r.doc_id, r.license, r.scope) for r in got} == {(1, "MIT", "line"), (2, "ISC", "document")}
 
 
+def test_whole_licences_however_they_are_wrapped(spark):
+    texts = licenses.whole_texts()
+    mit, apache = dict(texts)["MIT"], dict(texts)["Apache-2.0"]
+    spaced = textwrap.fill(mit, 70).replace("The above", "\n\nThe above").replace("THE SOFTWARE IS", "\n\nTHE SOFTWARE IS")
+    rows = [(1, f"Copyright (c) 2020 Somebody\n\n{textwrap.fill(mit, width)}") for width in range(60, 90)]
+    rows += [(2, f"Copyright 2020 Somebody\n\n{spaced}\n\nimport os\n" + "x = 1\n" * 9), (3, apache),
+             (4, textwrap.fill(apache.split("END OF TERMS")[0], 66)), (5, dict(texts)["GPL-3.0-only"])]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license, r.scope, r.places) for r in got if r.scope in ("document", "passage")} == {
+        (1, "MIT", "document", 30), (2, "MIT", "passage", 1), (3, "Apache-2.0", "document", 1),
+        (4, "Apache-2.0", "document", 1), (5, "GPL-3.0-only", "document", 1)}
+
+
 @pytest.mark.parametrize("text, values", [
     (None, []), ("", []), ("short words only", []),
     ('key = "0123456789abcdef0123"', ["0123456789abcdef0123"]),  # made up
