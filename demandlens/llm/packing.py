@@ -5,7 +5,9 @@ Every source is a queue of tokens. Deficit round-robin fills each window of
 grows by its share with every window, and what rounding withholds is carried to
 the next one. A queue's total allowance after any number of windows is thus
 known in closed form, so each task cuts its own documents without waiting for
-the others, and deficits carry across partitions exactly.
+the others, and deficits carry across partitions exactly. Sources beyond the
+largest are first mixed in the same way among themselves, in groups of groups,
+so that each gives its share over a few more windows.
 """
 
 from __future__ import annotations
@@ -24,8 +26,10 @@ from demandlens.llm.tables import store
 from demandlens.llm.tokens import worker_tokenizer
 
 WINDOW = 4096
-#: Queues of their own; all smaller sources share one more. The rounding needs window >= queues^2.
+#: Sources with a queue of their own; all smaller ones are mixed into one more.
 OWN_QUEUES = 31
+#: Queues mixed at once. The rounding needs window >= queues^2.
+QUEUES = OWN_QUEUES + 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Marks the end of a document.
 END_ID = 2
@@ -38,7 +42,7 @@ class Allowance:
         self.totals, self.window, self.total = totals, window, sum(totals)
         self.windows = -(-self.total // window)
         self.largest = totals.index(max(totals)) if totals else 0
-        self.given = lru_cache(maxsize=1 << 14)(self._given)
+        self.given = lru_cache(maxsize=1 << 12)(self._given)
 
     def _given(self, full: int) -> tuple[int, ...]:
         # Only the first window may be short: then every later one moves each queue forward.
@@ -66,6 +70,44 @@ class Allowance:
             low += 1
 
 
+class Mixture:
+    """Where the tokens of every source go, given the sources' totals, largest first."""
+
+    def __init__(self, totals: list[int], window: int):
+        #: For each source, the groups that its tokens pass through and its queue in each.
+        self.paths: list[list[tuple[Allowance, int]]] = [[] for _ in totals]
+        own = [([i], n) for i, n in enumerate(totals[:OWN_QUEUES])]
+        small = [([i], n) for i, n in enumerate(totals)][OWN_QUEUES:]
+        while len(small) > 1:
+            n, groups = len(small), -(-len(small) // QUEUES)  # of even size
+            small = [self._mix(small[i * n // groups:(i + 1) * n // groups], window) for i in range(groups)]
+        self._mix(own + small, window)
+
+    def _mix(self, queues: list[tuple[list[int], int]], window: int) -> tuple[list[int], int]:
+        allowance = Allowance([n for _, n in queues], window)
+        for queue, (sources, _) in enumerate(queues):
+            for source in sources:
+                self.paths[source].append((allowance, queue))
+        return [source for sources, _ in queues for source in sources], allowance.total
+
+    def cut(self, source: int, start: int, end: int) -> Iterator[tuple[int, int, int, int]]:
+        """(sequence, offset in it, start, end) for tokens start to end of a source."""
+        *groups, (last, last_queue) = self.paths[source]
+        pieces = [(start, start, end)]  # place in the queue, start and end in the source
+        for allowance, queue in groups:
+            mixed: list[tuple[int, int, int]] = []
+            for at, a, b in pieces:
+                for full, offset, c, d in allowance.cut(queue, at, at + b - a):
+                    place, c, d = sum(allowance.given(full)) + offset, a + c - at, a + d - at
+                    if mixed and mixed[-1][0] + c - mixed[-1][1] == place:
+                        place, c, _ = mixed.pop()
+                    mixed.append((place, c, d))
+            pieces = mixed
+        for at, a, b in pieces:
+            for sequence, offset, c, d in last.cut(last_queue, at, at + b - a):
+                yield sequence, offset, a + c - at, a + d - at
+
+
 def _tokenize(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     def run(batches):
         tokenizer, part, seen = worker_tokenizer(path), TaskContext.get().partitionId(), {}
@@ -105,30 +147,26 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, window: in
     tokens = store(_tokenize(docs, path, end_id), "packing-tokens")
     parts = tokens.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens"))
     parts = store(parts, "packing-parts")
-    largest = (parts.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-               .orderBy(F.desc("tokens"), "source").limit(OWN_QUEUES).collect())
-    queue = F.lit(len(largest))
-    for i, row in enumerate(largest):
-        queue = F.when(F.col("source") == row.source, i).otherwise(queue)
-    parts = parts.withColumn("queue", queue)
-    sums = {r.queue: r.tokens for r in parts.groupBy("queue").agg(F.sum("tokens").alias("tokens"))
-            .collect()}
-    allowance_of = [sums.get(i, 0) for i in range(len(largest) + 1)]
-    before = Window.partitionBy("queue").orderBy("source", "part")
-    bases = parts.select("source", "part", "queue",
-                         (F.sum("tokens").over(before) - F.col("tokens")).alias("base"))
+    sources = (parts.groupBy("source").agg(F.sum("tokens").alias("tokens"))
+               .orderBy(F.desc("tokens"), "source").collect())
+    totals = [row.tokens for row in sources]
+    queues = docs.sparkSession.createDataFrame([(row.source, i) for i, row in enumerate(sources)],
+                                               "source string, queue int")
+    before = Window.partitionBy("source").orderBy("part")
+    bases = parts.select("source", "part", (F.sum("tokens").over(before) - F.col("tokens")).alias("base")).join(
+        queues, "source")
     placed = tokens.join(bases, ["source", "part"])
     small = np.dtype("<u2"), np.dtype("<u4")
 
     def cut(batches):
-        allowance = Allowance(allowance_of, window)
+        mixture = Mixture(totals, window)
         for batch in batches:
             out: dict[str, list] = {k: [] for k in ("row", "start", "length", "ids", "seq", "offset")}
             columns = (batch.column(c).to_pylist() for c in ("queue", "first", "doc_tokens", "packed"))
             for row, (q, first, n, packed) in enumerate(zip(*columns)):
                 kind = small[len(packed) > 2 * n]
                 ids = np.frombuffer(packed, dtype=kind).astype("<u4").tobytes()
-                for seq, offset, a, b in allowance.cut(q, first, first + n):
+                for seq, offset, a, b in mixture.cut(q, first, first + n):
                     out["row"].append(row)
                     out["start"].append(a - first)
                     out["length"].append(b - a)

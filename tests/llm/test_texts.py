@@ -58,6 +58,25 @@ def test_every_token_is_packed_once(spark, tokenizer_dir):
     assert packing.pack_documents(docs.limit(0), tokenizer_dir).count() == 0
 
 
+def test_many_small_sources_are_mixed(spark, tokenizer_dir):
+    rows = [(i, "one " * 500, f"s{i % 100}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = packing.pack_documents(docs, tokenizer_dir).toPandas()
+    assert pieces.length.sum() == pieces.drop_duplicates("doc_id").doc_tokens.sum()
+    shares = pieces[pieces.sequence_id > 0].groupby(["sequence_id", "source"]).length.sum() / packing.WINDOW
+    assert shares.max() < 0.06
+
+
+@pytest.mark.parametrize("sources", [1, 31, 32, 33, 100, 1100])
+def test_every_place_of_a_mixture_is_taken_once(sources):
+    totals = sorted((i * 37 % 301 + 1 for i in range(sources)), reverse=True)
+    mixture = packing.Mixture(totals, 1024)
+    taken = [(sequence, offset + i) for source, n in enumerate(totals)
+             for sequence, offset, a, b in mixture.cut(source, 0, n) for i in range(b - a)]
+    assert len(set(taken)) == len(taken) == sum(totals)
+    assert max(taken)[0] == -(-sum(totals) // 1024) - 1 and max(offset for _, offset in taken) < 1024
+
+
 @given(st.lists(st.integers(0, 30_000), min_size=1, max_size=32).filter(any))
 def test_allowances_only_grow_and_use_up_every_queue(totals):
     allowance = packing.Allowance(totals, packing.WINDOW)
