@@ -23,9 +23,11 @@ from demandlens.llm.words import hash_words, mix
 #: An item is found where at least this share of its words stands unedited.
 SIMILARITY = 0.8
 #: Independent walks, and places sampled from each. With these, a key is shared by all unedited
-#: items and by at least 95 % of those with a tenth of their words edited.
-REPETITIONS = 6
+#: items and by at least 95 % of those with a fifth of their words edited.
+REPETITIONS = 8
 PLACES = 4
+#: Words of the largest window. Long items have many windows, of which some hold few edits.
+LARGEST_WINDOW = 8
 #: Items with fewer words are too short to tell a leak from a phrase.
 LEAST_WORDS = 6
 ITEMS_AT_ONCE = 20_000
@@ -33,8 +35,8 @@ TEXTS = 500
 
 
 def window_size(words: int) -> int:
-    """The window for an item: the largest power of two of which it holds one and a half."""
-    return 1 << (2 * words // 3).bit_length() - 1
+    """The window for an item: the largest power of two of which it holds one and a half, up to a limit."""
+    return min(LARGEST_WINDOW, 1 << (2 * words // 3).bit_length() - 1)
 
 
 def embed(hashes: np.ndarray, starts: np.ndarray, size: int, repetition: int) -> np.ndarray:

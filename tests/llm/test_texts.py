@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from demandlens.llm import chat, language, licenses, packing, secrets, sharding
-from demandlens.llm.decontamination import edits, find_leaks
+from demandlens.llm.decontamination import edits, find_leaks, item_keys, leaks_in
 from demandlens.llm.tokens import WordTokenizer
+from demandlens.llm.words import hash_words
 
 # Made-up turns full of control strings.
 PIECES = st.sampled_from(["<|turn|>", "<|text|>", "<|end|>", "<", "\\", "|", "é", "😀", " ", "\n", "ok", "<|endoftext|>"])
@@ -148,6 +149,25 @@ def test_edited_benchmark_items_are_found(spark):
     assert got == {(1, 7, 0), (2, 7, 2)}
 
 
+@pytest.mark.parametrize("words", [6, 10, 15, 30, 60, 100, 200])
+def test_items_with_a_fifth_of_their_words_edited_are_found(words):
+    draw = np.random.default_rng(words)
+    some = lambda n: [f"w{x}" for x in draw.integers(0, 3000, n)]
+    items, texts = [], []
+    for _ in range(100):
+        item = some(words)
+        edited = list(item)
+        for _ in range(words // 5):
+            at = int(draw.integers(len(edited)))
+            edited[at:at + int(draw.integers(2))] = some(int(draw.integers(2)))
+        items.append(" ".join(item).encode())
+        texts.append(" ".join(some(int(draw.integers(80))) + edited + some(60)).encode())
+    hashed = [hash_words([item])[0] for item in items]
+    near = {(i, i) for i in range(100) if edits(hashed[i], hash_words([texts[i]])[0]) <= words // 5}
+    found = {(text, item) for text, item, _ in leaks_in(texts, hashed, item_keys(hashed))}
+    assert len(near) == 100 and len(near & found) >= 95
+
+
 def test_leaks_in_few_of_many_documents(spark):
     item = "which of these seven planets has the most moons in the sky"
     rows = [(i, item if i == 700 else f"plain words of number {i}") for i in range(1200)]
