@@ -2,10 +2,13 @@
 
 Pages of a host share its template. Each page is cut into lines of text, one
 for each block, and compared with the page that comes nearest by URL path: what
-the longest common subsequence of their lines holds is template and goes. Where
-a page marks its article, shared lines inside it stay, since articles quote each
-other. Text that changes from page to page without belonging to the article
-(adverts, reader comments) goes by its markup.
+the longest common subsequence of their lines holds is template and goes. Lines
+inside an article that the page marks as such aren't compared, since articles
+quote each other. Text that changes from page to page without belonging to the
+article (adverts, reader comments) goes by its markup.
+
+Only digests of lines travel to be compared. The texts are read again for the
+result, which costs less than keeping them.
 """
 
 from __future__ import annotations
@@ -22,6 +25,9 @@ from pyspark.sql import functions as F
 
 from demandlens.llm.tables import store
 
+#: Digests that tell pages apart.
+KEYS = ["of_url", "of_html"]
+
 #: Pages on either side in URL order that a page may be compared with.
 REACH = 2
 #: A page that shares this much of the undecided text is a copy and shows no template.
@@ -195,14 +201,15 @@ def _read_pages(batches):
             page = PageLines(html.as_py() or "")
             texts.append(page.texts)
             places.append(page.places)
+        kept = [name for name in batch.schema.names if name != "html"]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.list_(pa.string())),
-             pa.array(places, pa.list_(pa.int32()))], names=["page_id", "url", "texts", "places"])
+            [*(batch.column(name) for name in kept), pa.array(texts, pa.list_(pa.string())),
+             pa.array(places, pa.list_(pa.int32()))], names=[*kept, "texts", "places"])
 
 
 def _number_by_url(pages: DataFrame) -> DataFrame:
     """Add ``position``: gapless numbers in the order of host and path, without gathering a host in one task."""
-    keys = ["host", "path", "row"]
+    keys = ["host", "path", *KEYS]
     placed = store(pages.repartitionByRange(*keys).sortWithinPartitions(*keys)
                    .withColumn("at", F.monotonically_increasing_id()), "pages-by-url")
     part = F.shiftright("at", 33)
@@ -233,15 +240,15 @@ def _template_lines(page: dict, others: list[dict]) -> np.ndarray:
 
 def _compare(batches):
     for batch in batches:
-        rows, shared = [], []
+        keys, shared = [], []
         for group in batch.column("near"):
             near = group.as_py()
             page = next((p for p in near if p["step"] == 0), None)
             if page:
-                rows.append(page["row"])
+                keys.append([page[key] for key in KEYS])
                 shared.append(_template_lines(page, [p for p in near if p["step"]]))
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(shared, pa.list_(pa.bool_()))],
-                                         names=["row", "shared"])
+        columns = [pa.array([key[i] for key in keys], pa.int64()) for i in range(len(KEYS))]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(shared, pa.list_(pa.bool_()))], names=[*KEYS, "shared"])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -251,34 +258,38 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     page_id, url, text, n_chars and shared_lines (how many lines the page shares
     with its neighbour) for every row. Null or empty html gives an empty text.
     A page without a host in its url, or alone on its host, has no neighbour and
-    is judged by its markup alone; so is one whose neighbours are all copies.
+    is judged by its markup alone; so is one whose neighbours are all the same.
     Addresses that differ only in what follows the path are the same page and
     aren't compared. Rows may repeat; each is read on its own.
     """
     address = r"(?i)^\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#\s]+)([^?#]*)"
-    lines = store(
-        pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-        .mapInArrow(_read_pages, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, "
-                                 "texts array<string>, places array<int>")
-        .withColumn("row", F.monotonically_increasing_id()), "page-lines")
-    undecided = F.transform(F.arrays_zip("texts", "places"), lambda l: F.when(
-        l["places"] == UNDECIDED, F.length(l["texts"])).otherwise(0))
-    keyed = lines.where("url is not null and size(texts) > 0").select(
-        "row", F.lower(F.regexp_extract("url", address, 1)).alias("host"),
+    pages = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
+    lines = (pages.withColumns({"of_url": F.xxhash64("url"), "of_html": F.xxhash64("html")}).mapInArrow(
+        _read_pages, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, of_url long, "
+                     "of_html long, texts array<string>, places array<int>"))
+    outside = F.filter(F.arrays_zip("texts", "places"), lambda l: l["places"] != ARTICLE)
+    compared = lines.select(
+        *KEYS, F.lower(F.regexp_extract("url", address, 1)).alias("host"),
         F.regexp_extract("url", address, 2).alias("path"),
-        F.transform("texts", lambda t: F.xxhash64(t)).alias("lines"), undecided.alias("sizes")).where("host != ''")
+        F.transform(outside, lambda l: F.xxhash64(l["texts"])).alias("lines"),
+        F.transform(outside, lambda l: F.when(l["places"] == UNDECIDED, F.length(l["texts"])).otherwise(0))
+        .alias("sizes")).where("host != '' and size(lines) > 0").dropDuplicates(KEYS)
     steps = F.explode(F.sequence(F.lit(-REACH), F.lit(REACH))).alias("step")
-    near = (_number_by_url(keyed).select("*", steps)
+    near = (_number_by_url(compared).select("*", steps)
             .groupBy((F.col("position") - F.col("step")).alias("position"))
-            .agg(F.collect_list(F.struct("step", "row", "host", "path", "lines", "sizes")).alias("near")))
-    shared = near.select("near").mapInArrow(_compare, "row long, shared array<boolean>")
-    joined = lines.join(shared, "row", "left")
+            .agg(F.collect_list(F.struct("step", *KEYS, "host", "path", "lines", "sizes")).alias("near")))
+    shared = near.select("near").mapInArrow(_compare, "of_url long, of_html long, shared array<boolean>")
     kept = F.when(F.array_contains("places", ARTICLE), F.filter(
-        F.arrays_zip("texts", "places"), lambda l: l["places"] == ARTICLE)).otherwise(F.filter(
-            F.arrays_zip("texts", "places"),
-            lambda l, i: (l["places"] == UNDECIDED) & ~F.coalesce(F.get("shared", i), F.lit(False))))
-    text = F.array_join(F.transform(kept, lambda l: l["texts"]), "\n")
-    return (joined.select("page_id", "url", text.alias("text"), F.size(F.filter(F.coalesce("shared", F.array()), lambda s: s)).alias("shared_lines"))
+        F.arrays_zip("texts", "places"), lambda l: l["places"] == ARTICLE)).otherwise(
+            F.arrays_zip("texts", "places"))
+    # What the markup sets apart need not travel; the places of other lines stay.
+    kept = F.transform(kept, lambda l: F.when(l["places"] != APART, l["texts"]))
+    texts = lines.select("page_id", "url", *KEYS, kept.alias("texts"), F.array_contains("places", ARTICLE).alias("marked"))
+    joined = texts.join(shared, KEYS, "left")
+    kept = F.filter("texts", lambda t, i: t.isNotNull() & (
+        F.col("marked") | ~F.coalesce(F.get("shared", i), F.lit(False))))
+    shared_lines = F.size(F.filter(F.coalesce("shared", F.array()), lambda s: s))
+    return (joined.select("page_id", "url", F.array_join(kept, "\n").alias("text"), shared_lines.alias("shared_lines"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "shared_lines"))
 
 
