@@ -112,45 +112,66 @@ def build_fact(forecast: DataFrame, anomaly: DataFrame) -> DataFrame:
     return f.select(*FACT_COLUMNS)
 
 
-def model_scorecard(fact: DataFrame, models=SCORED_MODELS) -> DataFrame:
-    """Count, MAE, RMSE and WAPE per model, overall (category ALL) and per category.
+def score_sums(fact: DataFrame, *by: str, models=SCORED_MODELS) -> DataFrame:
+    """Sums that the scorecard needs, per model, category and ``by``; they add up over any parts of a fact.
 
-    Each model is scored on its own non-null forecasts; groups without any
-    give no row. One unpivot and one grouping-sets aggregate.
+    Each model counts on its own non-null forecasts.
     """
     long = fact.select(
-        "category", F.col("actual_units").cast("double").alias("actual"),
-        F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.col(c).alias("forecast"))
+        *by, "category", F.abs(F.col("actual_units").cast("double")).alias("size"),
+        F.explode(F.array(*[F.struct(F.lit(m).alias("model"), (F.col("actual_units") - F.col(c)).alias("error"))
                             for m, c in models])).alias("_m")
-    ).select("category", "actual", "_m.model", "_m.forecast").where(
-        F.col("forecast").isNotNull())
-    e = F.col("actual") - F.col("forecast")
-    agg = long.groupingSets([["model"], ["model", "category"]], "model", "category").agg(
-        F.count("*").alias("observations"),
-        F.avg(F.abs(e)).alias("_mae"),
-        F.sqrt(F.avg(e * e)).alias("_rmse"),
-        F.try_divide(F.lit(100.0) * F.sum(F.abs(e)), F.sum(F.abs(F.col("actual")))).alias("_wape"),
+    ).select(*by, "category", "size", "_m.*").where("error is not null")
+    return long.groupBy(*by, "model", "category").agg(
+        F.count("*").alias("observations"), F.sum(F.abs("error")).alias("absolute"),
+        F.sum(F.col("error") * F.col("error")).alias("squared"), F.sum("size").alias("size"))
+
+
+def scorecard_of(sums: DataFrame) -> DataFrame:
+    """Count, MAE, RMSE and WAPE per model, overall (category ALL) and per category."""
+    agg = sums.groupingSets([["model"], ["model", "category"]], "model", "category").agg(
+        *[F.sum(c).alias(c) for c in ("observations", "absolute", "squared", "size")],
         F.grouping("category").alias("_overall"))
+    n = F.col("observations")
     return agg.select(
         F.when(F.col("_overall") == 1, "overall").otherwise("category").alias("scope"),
         F.when(F.col("_overall") == 1, F.lit("ALL")).otherwise(F.col("category")).alias("category"),
-        "model", F.col("observations").cast("long"),
-        F.bround("_mae", 4).alias("mae"), F.bround("_rmse", 4).alias("rmse"),
-        F.bround(F.nullif(F.col("_wape"), F.lit(None)), 4).alias("wape_pct"))
+        "model", n.cast("long").alias("observations"),
+        F.bround(F.col("absolute") / n, 4).alias("mae"),
+        F.bround(F.sqrt(F.col("squared") / n), 4).alias("rmse"),
+        F.bround(F.try_divide(F.lit(100.0) * F.col("absolute"), "size"), 4).alias("wape_pct"))
 
 
-def category_kpis(fact: DataFrame) -> DataFrame:
-    """Dashboard numbers per category."""
-    return fact.groupBy("category").agg(
-        F.sum("actual_units").cast("long").alias("total_units"),
-        F.sum("revenue").alias("total_revenue"),
-        F.avg("actual_units").alias("avg_daily_units"),
+def model_scorecard(fact: DataFrame, models=SCORED_MODELS) -> DataFrame:
+    """The scorecard of a whole fact table; a model without forecasts gives no row."""
+    return scorecard_of(score_sums(fact, models=models))
+
+
+def kpi_sums(fact: DataFrame, *by: str) -> DataFrame:
+    """Sums that the dashboard numbers need, per category and ``by``; they add up over any parts of a fact."""
+    return fact.groupBy(*by, "category").agg(
+        F.sum("actual_units").cast("long").alias("total_units"), F.sum("revenue").alias("total_revenue"),
+        F.count("actual_units").alias("unit_days"),
         F.count_if(F.coalesce(F.col("any_anomaly"), F.lit(False))).alias("anomaly_days"),
         F.count("*").alias("total_days"),
-        F.avg(F.abs("forecast_error_prophet")).alias("avg_prophet_mae"),
-        F.avg(F.abs("forecast_error_production")).alias("avg_production_mae"),
-    ).withColumn("anomaly_rate_pct",
-                 F.bround(F.lit(100.0) * F.col("anomaly_days") / F.col("total_days"), 1))
+        *[f(F.abs(f"forecast_error_{m}")).alias(f"{m}_{name}") for m in ("prophet", "production")
+          for f, name in ((F.sum, "error"), (F.count, "days"))])
+
+
+def kpis_of(sums: DataFrame) -> DataFrame:
+    """Dashboard numbers per category."""
+    total = sums.groupBy("category").agg(*[F.sum(c).alias(c) for c in sums.columns if c not in ("month", "category")])
+    return total.select(
+        "category", "total_units", "total_revenue",
+        F.try_divide("total_units", "unit_days").alias("avg_daily_units"), "anomaly_days", "total_days",
+        F.try_divide("prophet_error", "prophet_days").alias("avg_prophet_mae"),
+        F.try_divide("production_error", "production_days").alias("avg_production_mae"),
+        F.bround(F.lit(100.0) * F.col("anomaly_days") / F.col("total_days"), 1).alias("anomaly_rate_pct"))
+
+
+def category_kpis(fact: DataFrame) -> DataFrame:
+    """Dashboard numbers per category of a whole fact table."""
+    return kpis_of(kpi_sums(fact))
 
 
 def date_dimension(fact: DataFrame, date: str = "date") -> DataFrame:

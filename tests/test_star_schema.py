@@ -1,61 +1,130 @@
-"""Publication checks and versioned publish."""
+"""Publication checks, versioned publish and month-wise refresh of the star schema."""
 
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from demandlens.operators.checks import star_schema_checks, validate_star_schema
+from demandlens.operators.checks import CHECK_NAMES, star_schema_checks, validate_star_schema
+from demandlens.operators.marts import build_fact, build_star_schema, side_tables
+from demandlens.plans import star_queries
+from demandlens.plans.incremental import merge_days
 from demandlens.plans.publish import current_version, publish_star_schema, read_version
-
-D1, D2 = datetime.date(2026, 8, 24), datetime.date(2026, 8, 25)
-
-
-def tables(spark, fact_rows=None, dim_dates=(D1, D2)):
-    fact_rows = fact_rows or [
-        (D1, "Shoes", 10, 1000.0, 9.0, 9.0, "online_sgd", False),
-        (D2, "Shoes", 12, 1200.0, 11.0, 11.0, "seasonal_naive_7d", True)]
-    fact = spark.createDataFrame(
-        fact_rows, "date date, category string, actual_units long, revenue double, "
-                   "online_model_forecast double, production_forecast double, "
-                   "production_model string, any_anomaly boolean")
-    return {
-        "fact_forecast_anomaly": fact,
-        "dim_date": spark.createDataFrame([(d,) for d in dim_dates], "date date"),
-        "kpi_summary_by_category": spark.createDataFrame([("Shoes",)], "category string"),
-        "model_performance": spark.createDataFrame(
-            [("online_sgd",), ("seasonal_naive_7d",), ("production_selection",)],
-            "model string"),
-    }
-
-
-def test_valid_outputs(spark):
-    m = validate_star_schema(tables(spark))
-    assert (m["fact_rows"], m["anomaly_rows"], m["max_data_date"]) == (2, 1, D2)
-
-
-def test_duplicate_key_is_rejected(spark):
-    t = tables(spark)
-    t["fact_forecast_anomaly"] = t["fact_forecast_anomaly"].unionByName(
-        t["fact_forecast_anomaly"].limit(1))
-    with pytest.raises(ValueError, match="duplicate"):
-        validate_star_schema(t)
-
-
-def test_broken_date_dimension_is_rejected(spark):
-    with pytest.raises(ValueError, match="continuously"):
-        validate_star_schema(tables(spark, dim_dates=(D1,)))
-
-
-def test_checks_report_every_check(spark):
-    rows = star_schema_checks(tables(spark)).orderBy("check_no").collect()
-    assert [r.check_no for r in rows] == list(range(1, 10))
-    assert all(r.passed for r in rows)
-
-
-def test_failed_publish_keeps_previous_version(spark, tmp_path):
+from demandlens.streaming.keyed import OUTPUT_SCHEMA
+from tests.frames import assert_same_rows
+
+FACT = "fact_forecast_anomaly"
+
+
+def _days(spark, n, first="2023-11-20"):
+    """Made-up daily results of two departments, as the forecasting stream emits them."""
+    rows = spark.range(n).crossJoin(spark.createDataFrame([("Garden", 3), ("Books", 8)], "category string, size int"))
+    units = (F.col("size") * 10 + F.pmod(F.hash("id", "category"), F.lit(7))).cast("long")
+    made = {
+        "date": F.date_add(F.lit(first).cast("date"), F.col("id").cast("int")), "category": F.col("category"),
+        "actual_units": units, "revenue": units * 2.5, "avg_price": F.lit(2.5), "n_transactions": units,
+        "z_score": F.when(F.col("id") > 9, F.lit(0.5)), "z_score_flag": F.col("id") % 11 == 10,
+        "online_model_forecast": F.when(F.col("id") >= 21, units + 1.0),
+        "prophet_forecast": F.when(F.col("id") >= 22, units - 2.0), "isolation_forest_flag": F.col("id") == 30}
+    fields = [f.strip().split() for f in OUTPUT_SCHEMA.split(",")]
+    return rows.select(*[made.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in fields])
+
+
+@pytest.fixture(scope="module")
+def star(spark):
+    days = _days(spark, 40).withColumns({"any_anomaly": F.col("z_score_flag"), "anomaly_type": F.lit("x")})
+    return {name: t.cache() for name, t in build_star_schema(days, days).items()}
+
+
+FAULTS = {
+    "tables_exist": ("dim_date", lambda t: None),
+    "tables_nonempty": ("model_performance", lambda t: t.limit(0)),
+    "fact_columns": (FACT, lambda t: t.drop("production_model")),
+    "null_keys": (FACT, lambda t: t.withColumn("category", F.when(F.col("date") != "2023-12-01", F.col("category")))),
+    "duplicate_keys": (FACT, lambda t: t.unionByName(t.where("date = '2023-12-24'"))),
+    "negative_values": (FACT, lambda t: t.withColumn("revenue", F.expr("if(date = '2023-12-02', -9.5, revenue)"))),
+    "date_coverage": ("dim_date", lambda t: t.where("date != '2023-12-10'")),
+    "kpi_categories": ("kpi_summary_by_category", lambda t: t.where("category = 'Books'")),
+    "required_models": ("model_performance", lambda t: t.where("model != 'online_sgd'")),
+}
+
+
+@pytest.mark.parametrize("check", CHECK_NAMES)
+def test_each_fault_fails_its_check(spark, star, check):
+    name, fault = FAULTS[check]
+    rows = {r.check: r for r in star_schema_checks(star | {name: fault(star[name])}).collect()}
+    assert list(sorted(rows, key=lambda c: rows[c].check_no)) == CHECK_NAMES
+    assert not rows[check].passed
+    expected = {"null_keys": 2, "duplicate_keys": 2, "negative_values": 2, "date_coverage": 1, "kpi_categories": 1,
+                "required_models": 1}
+    assert rows[check].violations == expected.get(check, 1)
+
+
+def test_sound_tables_pass_and_faults_are_named(star):
+    found = validate_star_schema(star)
+    assert found["fact_rows"] == 80 and found["category_count"] == 2
+    with pytest.raises(ValueError, match="negative_values"):
+        validate_star_schema(star | {FACT: FAULTS["negative_values"][1](star[FACT])})
+
+
+def test_rejected_version_leaves_the_one_before(spark, star, tmp_path):
     root = str(tmp_path / "star")
-    ok = publish_star_schema(spark, tables(spark), root, version="v1").first()
-    assert ok.published and current_version(spark, root) == "v1"
-    bad = publish_star_schema(spark, tables(spark, dim_dates=(D1,)), root, version="v2").first()
-    assert not bad.published and current_version(spark, root) == "v1"
-    assert read_version(spark, root)["dim_date"].count() == 2
+    assert publish_star_schema(spark, star, root, version="a").first().published
+    short = star | {"dim_date": star["dim_date"].limit(3)}
+    assert not publish_star_schema(spark, short, root, version="b").first().published
+    assert current_version(spark, root) == "a" and read_version(spark, root)["dim_date"].count() == 40
+
+
+def test_refunds_and_short_series_are_built(spark, tmp_path):
+    day = datetime.date(2024, 2, 28)
+    rows = [(day + datetime.timedelta(i), "Toys", 1, None, None, -4.0, 1) for i in range(5)]
+    spark.createDataFrame(rows, "date date, category string, actual_units long, online_model_forecast double, "
+                                "prophet_forecast double, revenue double, n_transactions long").write.parquet(
+        f"{tmp_path}/forecast_stage.parquet")
+    flags = [(r[0], r[1], r[2], None, False, False, False, None) for r in rows]
+    spark.createDataFrame(flags, "date date, category string, actual_units long, z_score double, z_score_flag boolean, "
+                                 "isolation_forest_flag boolean, any_anomaly boolean, anomaly_type string").write.parquet(
+        f"{tmp_path}/anomaly_stage.parquet")
+    fact = star_queries.build_star_schema(spark, str(tmp_path), f"{tmp_path}/star").collect()
+    assert len(fact) == 5 and {r.production_model for r in fact} == {"warmup_unavailable"}
+
+
+def _files(root):
+    return {str(p.relative_to(root)) for p in root.rglob("*.parquet") if p.is_file()}
+
+
+def _assert_published(spark, root, days):
+    from demandlens.operators.anomaly import label_anomalies
+    fact = build_fact(days, label_anomalies(days))
+    tables = read_version(spark, str(root))
+    for name, want in ({FACT: fact} | side_tables(fact)).items():
+        assert_same_rows(tables[name].toPandas(), want.toPandas(), rel=1e-9)
+
+
+def test_new_days_write_their_months_only(spark, tmp_path):
+    all_days = _days(spark, 80).cache()
+    root = str(tmp_path)
+    first = merge_days(all_days.where("date < '2024-01-10'"), root)
+    _assert_published(spark, tmp_path, all_days.where("date < '2024-01-10'"))
+    before = _files(tmp_path)
+    assert merge_days(all_days.where("date = '2024-01-10'"), root) == current_version(spark, root) != first
+    _assert_published(spark, tmp_path, all_days.where("date <= '2024-01-10'"))
+    written = _files(tmp_path) - before
+    assert {p.split("month=")[1][:10] for p in written if "month=" in p} == {"2024-01-01"}
+    # The same days again, and days already known among new ones.
+    before = _files(tmp_path)
+    assert merge_days(all_days.where("date between '2024-01-09' and '2024-01-10'"), root) is None
+    assert _files(tmp_path) == before
+    merge_days(all_days.where("date > '2024-01-05'"), root)
+    _assert_published(spark, tmp_path, all_days)
+    # A corrected day changes the naive forecast a week later, in the next month.
+    fixed = all_days.withColumn("actual_units", F.expr("if(date = '2023-12-29', 1000L, actual_units)"))
+    merge_days(fixed.where("date = '2023-12-29'"), root)
+    _assert_published(spark, tmp_path, fixed)
+
+
+def test_failed_checks_leave_the_published_tables(spark, tmp_path):
+    version = merge_days(_days(spark, 30), str(tmp_path))
+    with pytest.raises(ValueError, match="negative_values"):
+        merge_days(_days(spark, 31).where("date = '2023-12-20'").withColumn("revenue", F.lit(-1.0)), str(tmp_path))
+    assert current_version(spark, str(tmp_path)) == version
