@@ -29,8 +29,10 @@ from demandlens.operators.dedup import dedup_exact as _dedup_exact
 from demandlens.operators.dedup import dedup_transactions as _dedup_ids
 from demandlens.operators.dedup import id_dedup_loss
 from demandlens.plans import cleaning as P
+from demandlens.plans.leak_free import backtest_sales, score_backtest, usable_sales
+from demandlens.plans.publish import read_version, save_table
 from demandlens.schema import CANONICAL_FIELDS, IMPUTE_FIELDS, PRICE_FIELDS, missing_required
-from demandlens.session import cut_lineage
+from demandlens.session import cut_lineage, run_folder
 from demandlens.sources.raw import (
     RAW_TABLES,
     accepted_file,
@@ -342,7 +344,6 @@ def clean_sales(spark: SparkSession, base: str) -> DataFrame:
 
 def prune_sparse_columns(spark: SparkSession, base: str) -> DataFrame:
     """Each canonical field's missing rates and whether the cleaned table keeps it."""
-    from demandlens.session import cut_lineage
     cleaned = cut_lineage(P.clean_source_files(_cleaning_rows(spark, base)))
     return P.missingness_report(cleaned, P.combine_files(cleaned))
 
@@ -358,8 +359,25 @@ def panel_from_raw_sales(spark: SparkSession, base: str) -> DataFrame:
     return panel_from_cleaned(P.clean_sales(_cleaning_rows(spark, base)))
 
 
+def leak_free_backtest(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Daily units and forecasts, with quantities filled and capped by what was known before each day.
+
+    Saves the days, and the scores of both forecasts beside them, under ``root``.
+    """
+    root = root or run_folder(spark, "leak-free-backtest")
+    days = save_table(backtest_sales(usable_sales(_cleaning_rows(spark, base))), f"{root}/days", "backtest_days")
+    save_table(score_backtest(days), f"{root}/scores", "backtest_scores")
+    return days
+
+
+def leak_free_scorecard(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """How well both forecasts did in the backtest without knowledge of later days."""
+    root = root or run_folder(spark, "leak-free-backtest")
+    leak_free_backtest(spark, base, root)
+    return read_version(spark, f"{root}/scores", tables=["backtest_scores"])["backtest_scores"]
+
+
 def daily_refresh(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """End-to-end refresh from the raw exports to a validated, published star schema."""
     from demandlens.plans.refresh import daily_refresh as _refresh
-    from demandlens.session import run_folder
     return _refresh(spark, base, root or run_folder(spark, "star_schema"))
