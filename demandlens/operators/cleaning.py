@@ -25,6 +25,7 @@ from demandlens.functions import (
     strip_ws,
 )
 from demandlens.operators.grouped import join_split
+from demandlens.operators.ranks import exact_quantiles
 from demandlens.schema import (
     IMPUTE_FIELDS,
     PRICE_FIELDS,
@@ -32,12 +33,15 @@ from demandlens.schema import (
     TOTAL_PRICE_PREFERENCE,
     UNKNOWN_FIELDS,
 )
+from demandlens.session import cut_lineage
 
 FILE = "src_file"
 # Text flags for discount fields: a promotion flag means the default 10% rate.
 DISCOUNT_TRUE = ["true", "yes", "y", "t"]
 DISCOUNT_FALSE = ["false", "no", "n", "f"]
 FLAG_DISCOUNT_RATE = 0.1
+#: Rows of a group whose distinct values one task may hold for exact medians and quartiles.
+BUFFERED_ROWS = 5_000_000
 
 
 def _null(dtype: str = "string") -> Column:
@@ -152,22 +156,57 @@ def fill_unknown(df: DataFrame, fields=UNKNOWN_FIELDS, label: str = "Unknown",
     return df.withColumns(cols)
 
 
+def group_quantiles(df: DataFrame, fields: list[str], by: list[str], probabilities: list[float], exact: bool = True,
+                    accuracy: int = 10000, sizes_of: DataFrame | None = None,
+                    buffered_rows: int = BUFFERED_ROWS) -> DataFrame:
+    """``by`` and a column ``_q_<field>`` for each field: the quantiles of its non-null values per group.
+
+    One grouped aggregate serves the groups of up to ``buffered_rows`` rows: it
+    holds the distinct values of a group in one buffer, folded on the map side.
+    Larger groups are sorted across tasks instead; the results are alike.
+    ``sizes_of`` has the same groups and is cheap to count, where ``df`` is not.
+    ``exact=False`` approximates in one aggregate, whatever the size.
+    """
+    levels = F.array(*map(F.lit, probabilities))
+
+    def buffered(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*by).agg(*[
+            (F.percentile(f, levels) if exact else F.percentile_approx(F.col(f).cast("double"), probabilities, accuracy))
+            .alias(f"_q_{f}") for f in fields])
+
+    if not exact:
+        return buffered(df)
+    sizes = (df if sizes_of is None else sizes_of).groupBy(*by).agg(F.count("*").alias("_n"))
+    large = cut_lineage(sizes.where(F.col("_n") > buffered_rows).drop("_n"))
+    if large.isEmpty():
+        return buffered(df)
+    # One row for each buffered_rows rows of input at most.
+    large = F.broadcast(large)
+    values = df.join(large, by, "left_semi").select(*by, F.explode(F.array(*[
+        F.struct(F.lit(f).alias("_field"), F.col(f).cast("double").alias("_value")) for f in fields])).alias("_v"))
+    counts = values.groupBy(*by, "_v._field", "_v._value").agg(F.count("*").alias("_n"))
+    ranked = (exact_quantiles(counts, [*by, "_field"], probabilities, "_value", "_n").groupBy(*by)
+              .agg(*[F.first(F.when(F.col("_field") == f, F.col("quantiles")), ignorenulls=True).alias(f"_q_{f}")
+                     for f in fields]))
+    return buffered(df.join(large, by, "left_anti")).unionByName(ranked)
+
+
 def impute_group_median(df: DataFrame, fields=IMPUTE_FIELDS, group=(FILE, "category"),
-                        fallback=(FILE,), exact: bool = True) -> DataFrame:
+                        fallback=(FILE,), exact: bool = True, sizes_of: DataFrame | None = None,
+                        buffered_rows: int = BUFFERED_ROWS) -> DataFrame:
     """Nulls take the median of their (file, category), else of their file.
 
-    One grouped aggregate per level computes every field's median (the
-    per-value counts fold on the map side); ``exact=False`` uses
-    ``percentile_approx`` for very large groups.
+    The medians of a level come from ``group_quantiles``, which also says what
+    the last three parameters do.
     """
     fields = [f for f in fields if f in df.columns]
     group, fallback = list(group), list(fallback)
 
-    def med(f):
-        return F.median(f) if exact else F.percentile_approx(f, 0.5, 10000).cast("double")
+    def medians(by, prefix):
+        found = group_quantiles(df, fields, by, [0.5], exact, sizes_of=sizes_of, buffered_rows=buffered_rows)
+        return found.select(*by, *[F.col(f"_q_{f}")[0].alias(f"{prefix}{f}") for f in fields])
 
-    fine = df.groupBy(*group).agg(*[med(f).alias(f"_m_{f}") for f in fields])
-    coarse = df.groupBy(*fallback).agg(*[med(f).alias(f"_c_{f}") for f in fields])
+    fine, coarse = medians(group, "_m_"), medians(fallback, "_c_")
     j = join_split(join_split(df, fine, group), coarse, fallback)
     cols = {}
     for f in fields:
@@ -180,32 +219,23 @@ def impute_group_median(df: DataFrame, fields=IMPUTE_FIELDS, group=(FILE, "categ
 
 # ----------------------------------------------------------------------------- capping
 
-def iqr_fences(df: DataFrame, fields, group=(FILE, "category"), exact: bool = True,
-               accuracy: int = 10000) -> DataFrame:
-    """Q1 and Q3 of each field per group (exact linear interpolation, or approximate)."""
-    aggs = []
-    for f in fields:
-        q = (F.percentile(f, F.array(F.lit(0.25), F.lit(0.75))) if exact else
-             F.percentile_approx(F.col(f).cast("double"), [0.25, 0.75], accuracy))
-        aggs.append(q.alias(f"_q_{f}"))
-    return df.groupBy(*group).agg(*aggs)
-
-
 def winsorize_iqr(df: DataFrame, fields=("price_per_unit", "cost_price", "selling_price",
                                           "quantity"),
                   group=(FILE, "category"), integer_fields=("quantity",), exact: bool = True,
-                  accuracy: int = 10000, flag_col: str | None = None) -> DataFrame:
+                  accuracy: int = 10000, flag_col: str | None = None, sizes_of: DataFrame | None = None,
+                  buffered_rows: int = BUFFERED_ROWS) -> DataFrame:
     """Clip each value to [Q1 - 1.5 IQR, Q3 + 1.5 IQR] of its group.
 
     Groups whose IQR is 0 are left as they are; nulls stay null. Integer
     fields are then rounded half to even, capped or not. ``flag_col`` (when
-    given) counts how many of the row's values were capped.
+    given) counts how many of the row's values were capped. ``group_quantiles``
+    says what the other parameters do.
     """
     fields = [f for f in fields if f in df.columns]
     if not fields:
         return df
-    fences = iqr_fences(df, fields, group, exact, accuracy)
-    j = join_split(df, fences, list(group))
+    quartiles = group_quantiles(df, fields, list(group), [0.25, 0.75], exact, accuracy, sizes_of, buffered_rows)
+    j = join_split(df, quartiles, list(group))
     cols, capped = {}, []
     for f in fields:
         q = F.col(f"_q_{f}")

@@ -29,8 +29,9 @@ from demandlens.operators.dedup import dedup_exact as _dedup_exact
 from demandlens.operators.dedup import dedup_transactions as _dedup_ids
 from demandlens.operators.dedup import id_dedup_loss
 from demandlens.plans import cleaning as P
+from demandlens.plans.audit import cleaning_report, dropped_sales, follow_rows
 from demandlens.plans.leak_free import backtest_sales, score_backtest, usable_sales
-from demandlens.plans.publish import read_version, save_table
+from demandlens.plans.publish import read_version, save_by_month, save_table
 from demandlens.schema import CANONICAL_FIELDS, IMPUTE_FIELDS, PRICE_FIELDS, missing_required
 from demandlens.session import cut_lineage, run_folder
 from demandlens.sources.raw import (
@@ -350,7 +351,27 @@ def prune_sparse_columns(spark: SparkSession, base: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per source file and cleaning rule: rows in, out and removed, values changed."""
-    return P.cleaning_audit(_cleaning_rows(spark, base))
+    return cleaning_report(follow_rows(_cleaning_rows(spark, base)))
+
+
+def trace_dropped_sales(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Every raw sale that cleaning drops, with the rule and the value that caused it.
+
+    The dropped rows are saved with all their raw fields under ``root``.
+    """
+    dropped = save_table(dropped_sales(follow_rows(_cleaning_rows(spark, base))),
+                         root or run_folder(spark, "dropped-sales"), "dropped_sales")
+    return dropped.select("source_table", "src_file", "src_row", "rule", "field", "raw_value")
+
+
+def order_output(spark: SparkSession, base: str, root: str | None = None, file_format: str = "parquet") -> DataFrame:
+    """Save the cleaned sales by month and in date order; rows, time span and units of each saved month."""
+    saved = save_by_month(clean_sales(spark, base), root or run_folder(spark, "sales-by-month"), "cleaned_sales",
+                          "transaction_date", file_format)
+    return saved.groupBy("month").agg(
+        F.count("*").alias("rows"), F.min("transaction_date").alias("first_sale"),
+        F.max("transaction_date").alias("last_sale"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"))
 
 
 def panel_from_raw_sales(spark: SparkSession, base: str) -> DataFrame:

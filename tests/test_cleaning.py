@@ -9,6 +9,7 @@ from demandlens.operators.customers import (
     resolve_gender_conflicts,
 )
 from demandlens.operators.dedup import dedup_exact, dedup_transactions, id_dedup_loss
+from tests.frames import assert_same_rows
 
 
 def test_discount_scale_per_file(spark):
@@ -138,3 +139,12 @@ def test_address_conflicts_take_latest_row(spark):
     assert summary["address"].conflicted_customers == 1
     assert summary["address"].customers_3_values == 1
     assert summary["gender"].action == "drop"
+
+
+def test_large_groups_have_the_same_medians_and_fences(spark):
+    rows = [(f"f{i % 2}", "ABC"[i % 3 if i % 7 else 0], float(i * 37 % 101) if i % 5 else None, i * 13 % 29) for i in range(300)]
+    df = spark.createDataFrame(rows, "src_file string, category string, price_per_unit double, quantity long")
+    for most in (0, 60, 120):
+        for rule in (C.impute_group_median, C.winsorize_iqr):
+            want = rule(df, ["price_per_unit", "quantity"]).toPandas()
+            assert_same_rows(rule(df, ["price_per_unit", "quantity"], buffered_rows=most).toPandas(), want)
