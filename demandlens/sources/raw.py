@@ -72,6 +72,11 @@ def read_raw_with_na_tokens(spark: SparkSession, base: str, name: str = "pos_exp
     return with_na_tokens_as_null(read_table(spark, base, name))
 
 
+def file_name() -> Column:
+    """Name of the file that a row was read from, as the file system shows it."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def accepted_file(name_col) -> Column:
     """True when the cleaning job reads a file of this name."""
     n = F.col(name_col) if isinstance(name_col, str) else name_col
