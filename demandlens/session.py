@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, app_name: str = "demandlens",
@@ -34,8 +36,7 @@ def build_session(master: str | None = None, app_name: str = "demandlens",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         # Streaming state (event IDs, open days, per-series models) lives in RocksDB on
         # local disk with incremental checkpoints, not in executor heap.
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        STATE_STORE: ROCKSDB,
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:

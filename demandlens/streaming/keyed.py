@@ -1,24 +1,26 @@
 """Keyed streaming form of the backtest: forecast, check, then update per category.
 
-Input is the stream of closed daily totals. Per category, state holds the
-last day handled, the day index, exact running moments (count, sum, sum of
-squares, plus mean and squared deviations), the online learner's weights,
-the last 365 days and the training window of the latest refit. Days are
-handled in date order; missing days are emitted as zero days only once a
-later real day arrives, exactly as gap filling does in batch. Results equal
-the batch backtest over the same panel, whatever the micro-batch split.
+Input is the stream of closed daily totals. Per category, a small value state
+holds the last day handled, exact running moments (count, sum, sum of squares)
+and the online learner's weights; a list state holds the days that periodic
+refits train on. A new day is appended to that list; only a refit, every 28 days,
+rewrites it without the days that no training window needs any more. Days are
+handled in date order; missing days are emitted as zero days only once a later
+real day arrives, exactly as gap filling does in batch. Results equal the batch
+backtest over the same panel, whatever the micro-batch split.
 """
 
 from __future__ import annotations
 
 import datetime
 import math
+from dataclasses import dataclass, field
 from decimal import ROUND_HALF_EVEN, Decimal
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from demandlens.operators import kernels
 from demandlens.operators.timeseries import (
@@ -35,13 +37,24 @@ OUTPUT_SCHEMA = (
     "z_score double, z_score_flag boolean, online_model_forecast double, "
     "prophet_forecast double, isolation_forest_flag boolean")
 
-_ARRAYS = ["buf_day", "buf_epoch", "buf_units", "buf_revenue", "buf_price", "buf_dow",
-           "fit_day", "fit_epoch", "fit_units", "fit_revenue", "fit_price", "fit_dow"]
+LEARNER_SCHEMA = ("last_epoch long, next_day long, n long, s long, q long, w array<double>, b double, "
+                  "refit_index long")
+DAY_SCHEMA = "day long, epoch long, units double, revenue double, price double, dow double"
+
+
+@dataclass
+class Learner:
+    """What a category's next day needs, whatever the length of its history."""
+
+    last_epoch: int | None = None
+    next_day: int = 0
+    n: int = 0
+    s: int = 0
+    q: int = 0
+    w: list[float] = field(default_factory=lambda: [0.0] * kernels.N_FEATURES)
+    b: float = 0.0
+    refit_index: int = -1
 
-STATE_SCHEMA = (
-    "last_epoch long, next_day long, n long, s long, q long, mean double, m2 double, "
-    "w array<double>, b double, refit_index long, "
-    + ", ".join(f"{a} array<double>" for a in _ARRAYS))
 
 EPOCH = datetime.date(1970, 1, 1)
 
@@ -63,124 +76,103 @@ def _zscore(n: int, s: int, q: int, x: int):
     return _round_half_even(z, 2), abs(z) > Z_THRESHOLD
 
 
-def _fresh_state():
-    return dict(last_epoch=None, next_day=0, n=0, s=0, q=0, mean=0.0, m2=0.0,
-                w=[0.0] * kernels.N_FEATURES, b=0.0, refit_index=-1,
-                **{a: [] for a in _ARRAYS})
+def learn_days(category: str, days: pd.DataFrame, learner: Learner, warmup: int = WARMUP_DAYS,
+               every: int = REFIT_EVERY) -> tuple[list[dict], list[tuple], dict[int, list[int]]]:
+    """Handle newly closed days of a category, in any order, and bring ``learner`` up to date.
 
-
-def step_category(category: str, days: pd.DataFrame, st: dict,
-                  warmup: int = WARMUP_DAYS, every: int = REFIT_EVERY,
-                  window: int = TRAIN_WINDOW) -> tuple[list[dict], dict]:
-    """Handle one category's newly closed days (any order) given its state."""
-    if len(days):
-        days = days.assign(date=pd.to_datetime(days["date"]).dt.date).sort_values("date")
-    out, served = [], {}
-    fits = {}
-    if st["refit_index"] >= 0:
-        fits[st["refit_index"]] = {k[4:]: np.asarray(st[k]) for k in _ARRAYS if k.startswith("fit_")}
-    w = np.asarray(st["w"], dtype=float)
-    b = float(st["b"])
-    buf = {k[4:]: list(st[k]) for k in _ARRAYS if k.startswith("buf_")}
+    Returns an output row and a training row (DAY_SCHEMA) for each day, and for
+    each refit which of them it serves.
+    """
+    out, trained, served = [], [], {}
+    w = np.asarray(learner.w, dtype=float)
 
     def handle(epoch: int, units: int, revenue: float, price, n_tx: int):
-        nonlocal w, b
-        d = st["next_day"]
+        nonlocal w
+        d, r = learner.next_day, learner.refit_index
         date = EPOCH + datetime.timedelta(days=epoch)
         dow = date.weekday()
-        if price is None or (isinstance(price, float) and np.isnan(price)):
+        if price is None or np.isnan(price):
             price = revenue / units if units > 0 else 0.0
-        z, zflag = _zscore(st["n"], st["s"], st["q"], units)
+        z, flag = _zscore(learner.n, learner.s, learner.q, units)
         x = kernels.features(np.array([d]), np.array([dow]), np.array([1 if dow >= 5 else 0]))[0]
-        p = float(x @ w + b)
-        online = round(max(0.0, p), 2) if d >= warmup else None
+        p = float(x @ w + learner.b)
         eta = kernels.SGD_ETA0 / (d + 1) ** kernels.SGD_POWER_T
         g = p - float(units)
         w = w * (1.0 - eta * kernels.SGD_ALPHA) - eta * g * x
-        b = b - eta * g
-        n = st["n"] + 1
-        delta = units - st["mean"]
-        st["mean"] += delta / n
-        st["m2"] += delta * (units - st["mean"])
-        st["n"], st["s"], st["q"] = n, st["s"] + units, st["q"] + units * units
-        r = st["refit_index"]
-        row = dict(date=date, category=category, actual_units=int(units), revenue=float(revenue),
-                   avg_price=float(price), n_transactions=int(n_tx), day_index=d,
-                   history_size=d + 1, refit_triggered=False, z_score=z, z_score_flag=zflag,
-                   online_model_forecast=online, prophet_forecast=None,
-                   isolation_forest_flag=False)
-        if r >= 0 and r < d <= r + every:
-            served.setdefault(r, []).append((len(out), d, epoch, units, revenue, price, dow))
-        for key, v in zip(["day", "epoch", "units", "revenue", "price", "dow"],
-                          [d, epoch, units, revenue, price, dow]):
-            buf[key].append(float(v))
-            del buf[key][:-window]
-        if d >= warmup and (d - warmup) % every == 0:
-            row["refit_triggered"] = True
-            st["refit_index"] = d
-            fits[d] = {k: np.asarray(v) for k, v in buf.items()}
-        out.append(row)
-        st["last_epoch"] = epoch
-        st["next_day"] = d + 1
-
-    for r in days.itertuples(index=False):
-        epoch = (r.date - EPOCH).days
-        if st["last_epoch"] is not None:
-            if epoch <= st["last_epoch"]:
+        learner.b -= eta * g
+        learner.n, learner.s, learner.q = learner.n + 1, learner.s + units, learner.q + units * units
+        refits = d >= warmup and (d - warmup) % every == 0
+        if 0 <= r < d <= r + every:
+            served.setdefault(r, []).append(len(out))
+        out.append(dict(
+            date=date, category=category, actual_units=units, revenue=revenue, avg_price=float(price),
+            n_transactions=n_tx, day_index=d, history_size=d + 1, refit_triggered=refits, z_score=z, z_score_flag=flag,
+            online_model_forecast=round(max(0.0, p), 2) if d >= warmup else None, prophet_forecast=None,
+            isolation_forest_flag=False))
+        trained.append((d, epoch, float(units), float(revenue), float(price), float(dow)))
+        learner.last_epoch, learner.next_day = epoch, d + 1
+        if refits:
+            learner.refit_index = d
+
+    for row in days.assign(date=pd.to_datetime(days["date"]).dt.date).sort_values("date").itertuples(index=False):
+        epoch = (row.date - EPOCH).days
+        if learner.last_epoch is not None:
+            if epoch <= learner.last_epoch:
                 continue
-            for gap in range(st["last_epoch"] + 1, epoch):
+            for gap in range(learner.last_epoch + 1, epoch):
                 handle(gap, 0, 0.0, 0.0, 0)
-        handle(epoch, int(r.units_sold), float(r.revenue), r.avg_price, int(r.n_transactions))
+        handle(epoch, int(row.units_sold), float(row.revenue), row.avg_price, int(row.n_transactions))
+    learner.w = w.tolist()
+    return out, trained, served
+
 
+def serve_refits(out: list[dict], served: dict[int, list[int]], history: np.ndarray, window: int = TRAIN_WINDOW) -> None:
+    """Fill in what the periodic models say of the days they serve; ``history`` has the columns of DAY_SCHEMA."""
     for r, rows in served.items():
-        f = fits[r]
-        sv = np.array([[u, rev, pr, dw] for _, _, _, u, rev, pr, dw in rows], dtype=float)
-        train = np.column_stack([f["units"], f["revenue"], f["price"], f["dow"]])
-        flags = kernels.isolation_forest_flags(train, sv)
-        fc = kernels.trend_seasonal_fit_predict(
-            f["day"], f["epoch"], f["units"], np.array([x[1] for x in rows], dtype=float),
-            np.array([x[2] for x in rows], dtype=float))
-        for (i, *_), flag, v in zip(rows, flags, fc):
+        train = history[(history[:, 0] > r - window) & (history[:, 0] <= r)]
+        serve = history[np.searchsorted(history[:, 0], [out[i]["day_index"] for i in rows])]
+        flags = kernels.isolation_forest_flags(train[:, 2:], serve[:, 2:])
+        forecasts = kernels.trend_seasonal_fit_predict(train[:, 0], train[:, 1], train[:, 2], serve[:, 0], serve[:, 1])
+        for i, flag, forecast in zip(rows, flags, forecasts):
             out[i]["isolation_forest_flag"] = bool(flag)
-            out[i]["prophet_forecast"] = None if np.isnan(v) else float(v)
+            out[i]["prophet_forecast"] = None if np.isnan(forecast) else float(forecast)
 
-    st["w"], st["b"] = [float(v) for v in w], float(b)
-    for k, v in buf.items():
-        st[f"buf_{k}"] = v
-    if st["refit_index"] >= 0:
-        for k, v in fits[st["refit_index"]].items():
-            st[f"fit_{k}"] = [float(t) for t in v]
-    return out, st
 
+class ForecastAndCheck(StatefulProcessor):
+    """The state of one category and what a batch of its days does to it."""
 
-def _state_from(tup) -> dict:
-    names = [f.split()[0] for f in STATE_SCHEMA.split(", ")]
-    st = dict(zip(names, tup))
-    for k in ["w"] + _ARRAYS:
-        st[k] = list(st[k]) if st[k] is not None else []
-    return st
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._learner = handle.getValueState("learner", LEARNER_SCHEMA)
+        self._days = handle.getListState("days", DAY_SCHEMA)
 
+    def handleInputRows(self, key, rows, timerValues):
+        known = self._learner.get()
+        learner = Learner(*known) if known else Learner()
+        before = learner.refit_index
+        out, trained, served = learn_days(key[0], pd.concat(list(rows), ignore_index=True), learner)
+        if not out:
+            return
+        refitted = learner.refit_index != before
+        history = [tuple(d) for d in self._days.get()] + trained if served or refitted else trained
+        serve_refits(out, served, np.array(history, dtype=float))
+        if refitted:
+            self._days.put([d for d in history if d[0] > learner.refit_index - TRAIN_WINDOW])
+        else:
+            self._days.appendList(trained)
+        self._learner.update(tuple(vars(learner).values()))
+        yield pd.DataFrame(out)
 
-def _state_to(st: dict) -> tuple:
-    names = [f.split()[0] for f in STATE_SCHEMA.split(", ")]
-    return tuple(st[k] for k in names)
+    def close(self) -> None:
+        pass
 
 
 def forecast_and_check(daily: DataFrame) -> DataFrame:
-    """Stream of closed daily totals -> per-category forecasts, alerts and model log."""
-
-    def fn(key, pdfs, state):
-        st = _state_from(state.get) if state.exists else _fresh_state()
-        frames = [p for p in pdfs]
-        days = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-        rows, st = step_category(key[0], days, st)
-        state.update(_state_to(st))
-        if rows:
-            yield pd.DataFrame(rows)
-
-    return (daily.groupBy("category")
-            .applyInPandasWithState(fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+    """Stream of closed daily totals -> per-category forecasts, alerts and model log.
+
+    Needs the RocksDB state store.
+    """
+    return daily.groupBy("category").transformWithStateInPandas(
+        ForecastAndCheck(), OUTPUT_SCHEMA, "Append", "None")
 
 
 def _ship_by_value() -> None:
