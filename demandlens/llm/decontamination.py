@@ -116,7 +116,7 @@ def item_keys(items: list[np.ndarray]) -> list[ItemKeys]:
 def leaks_in(texts: list[bytes], items: list[np.ndarray], keys: list[ItemKeys]) -> list[tuple[int, int, int]]:
     """(text, item, edits) for every item found in a text."""
     hashes, begins = hash_words(texts)
-    tried, found = set(), {}
+    tried, found, distinct = set(), {}, {}
     for part in keys:
         for start, item, offset in part.find(hashes):
             text = int(np.searchsorted(begins, start, side="right")) - 1
@@ -128,6 +128,11 @@ def leaks_in(texts: list[bytes], items: list[np.ndarray], keys: list[ItemKeys])
             tried.add(place)
             first = max(int(begins[text]), start - offset - 2 * allowed)
             last = min(int(begins[text + 1]), start - offset + len(words) + 2 * allowed)
+            # Every word that the stretch lacks takes an edit.
+            if item not in distinct:
+                distinct[item] = frozenset(words.tolist())
+            if len(distinct[item].difference(hashes[first:last].tolist())) > allowed:
+                continue
             n = edits(words, hashes[first:last])
             if n <= allowed:
                 found[text, item] = n
