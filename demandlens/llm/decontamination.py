@@ -11,6 +11,7 @@ distance, counted in words.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,12 +29,21 @@ REPETITIONS = 8
 PLACES = 4
 #: Words of the largest window. Long items have many windows, of which some hold few edits.
 LARGEST_WINDOW = 8
-#: Items with fewer words are too short to tell a leak from a phrase.
+#: Items with fewer words are found where they stand word for word.
 LEAST_WORDS = 6
 ITEMS_AT_ONCE = 20_000
 TEXTS = 500
 
 
+#: A letter of a script written without spaces: Thai, Lao, Burmese, Khmer, Japanese, Chinese.
+_UNSPACED = re.compile(rb"(?:[\xe3-\xe9][\x80-\xbf]|\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f])[\x80-\xbf]")
+
+
+def words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of ``texts`` and where each text's begin; unspaced scripts count by letter."""
+    return hash_words([_UNSPACED.sub(rb" \g<0> ", text) for text in texts])
+
+
 def window_size(words: int) -> int:
     """The window for an item: the largest power of two of which it holds one and a half, up to a limit."""
     return min(LARGEST_WINDOW, 1 << (2 * words // 3).bit_length() - 1)
@@ -90,13 +100,43 @@ class ItemKeys:
                 yield start, int(self.items[i]), int(self.offsets[i])
 
 
-def item_keys(items: list[np.ndarray]) -> list[ItemKeys]:
-    """Keys for every window size that the items (word hashes) need."""
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Keys of all runs of ``size`` words."""
+    turns = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
+    full = max(0, len(hashes) - size + 1)
+    return mix(sum((hashes[k:k + full] * turns[k] for k in range(size)), np.zeros(full, dtype=np.uint64)))
+
+
+@dataclass
+class ShortItems:
+    """Keys of whole items of one length."""
+
+    size: int
+    keys: np.ndarray
+    items: np.ndarray
+
+    def find(self, hashes: np.ndarray):
+        """(start, item, 0) where a run of words is an item."""
+        runs = _runs(hashes, self.size)
+        low, high = (np.searchsorted(self.keys, runs, side=side) for side in ("left", "right"))
+        for start in np.flatnonzero(high > low).tolist():
+            for i in range(low[start], high[start]):
+                yield start, int(self.items[i]), 0
+
+
+def item_keys(items: list[np.ndarray], least_words: int = 1) -> list[ItemKeys | ShortItems]:
+    """Keys for every window size that the items (word hashes) need, and for short items by length."""
     by_size: dict[int, list[int]] = {}
+    short: dict[int, list[int]] = {}
     for i, words in enumerate(items):
-        if len(words) >= LEAST_WORDS:
+        if len(words) >= max(least_words, LEAST_WORDS):
             by_size.setdefault(window_size(len(words)), []).append(i)
+        elif len(words) >= max(least_words, 1):
+            short.setdefault(len(words), []).append(i)
     out = []
+    for size, chosen in sorted(short.items()):
+        keys = np.concatenate([_runs(items[i], size) for i in chosen])
+        out.append(ShortItems(size, np.sort(keys), np.array(chosen)[np.argsort(keys)]))
     for size, chosen in sorted(by_size.items()):
         for repetition in range(REPETITIONS):
             keys, of, offsets = [], [], []
@@ -113,9 +153,9 @@ def item_keys(items: list[np.ndarray]) -> list[ItemKeys]:
     return out
 
 
-def leaks_in(texts: list[bytes], items: list[np.ndarray], keys: list[ItemKeys]) -> list[tuple[int, int, int]]:
+def leaks_in(texts: list[bytes], items: list[np.ndarray], keys: list[ItemKeys | ShortItems]) -> list[tuple[int, int, int]]:
     """(text, item, edits) for every item found in a text."""
-    hashes, begins = hash_words(texts)
+    hashes, begins = words_of(texts)
     tried, found, distinct = set(), {}, {}
     for part in keys:
         for start, item, offset in part.find(hashes):
@@ -139,13 +179,14 @@ def leaks_in(texts: list[bytes], items: list[np.ndarray], keys: list[ItemKeys])
     return [(text, item, n) for (text, item), n in sorted(found.items())]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 1) -> DataFrame:
     """Items of ``benchmark`` (item_id, text) that stand in ``docs`` (doc_id, text).
 
     Returns doc_id, item_id and edits, the words by which the passage found first
-    differs from the item. Case A-Z is ignored. Null and empty texts and items
-    of fewer than six words give nothing; repeated documents and items are found
-    each; other columns are ignored. The benchmark is worked off in blocks that
+    differs from the item. Case A-Z is ignored. Items of fewer than six words are
+    found unedited only; ``least_words`` leaves out shorter items, which may be
+    mere phrases. Null and empty texts give nothing; repeated documents and items
+    are found each; other columns are ignored. The benchmark is worked off in blocks that
     fit into memory, each against all documents.
     """
     spark = docs.sparkSession
@@ -155,8 +196,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = None
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        items = [hash_words([text.encode()])[0] for text in rows["text"].to_pylist()]
-        shared = spark.sparkContext.broadcast((rows["item_id"].combine_chunks(), items, item_keys(items)))
+        items = [words_of([text.encode()])[0] for text in rows["text"].to_pylist()]
+        shared = spark.sparkContext.broadcast((rows["item_id"].combine_chunks(), items, item_keys(items, least_words)))
         leaks = docs.select("doc_id", "text").where("text is not null").mapInArrow(
             _finder(shared), f"doc_id {kinds[0]}, item_id {kinds[1]}, edits int")
         found = leaks if found is None else found.unionByName(leaks)

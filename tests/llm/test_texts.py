@@ -168,6 +168,18 @@ def test_items_with_a_fifth_of_their_words_edited_are_found(words):
     assert len(near) == 100 and len(near & found) >= 95
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # Made-up questions.
+    items = ["Why?", "red fox", "is it the moon", "what year is it now", "月は地球の周りを何日で回りますか", "ดวงจันทร์", ""]
+    texts = [f"well {item.upper() if i < 4 else item} indeed" for i, item in enumerate(items)]
+    texts += ["red", "fox", "a redfox", "what year is", "月は地球の周りを何時間で回りますか", "月は明るい"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.edits) for r in find_leaks(docs, benchmark).collect()}
+    assert got == {(i, i, 0) for i in range(6)} | {(11, 4, 2)}
+    assert {r.item_id for r in find_leaks(docs, benchmark, least_words=6).collect()} == {4, 5}
+
+
 def test_leaks_in_few_of_many_documents(spark):
     item = "which of these seven planets has the most moons in the sky"
     rows = [(i, item if i == 700 else f"plain words of number {i}") for i in range(1200)]
