@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.llm.decontamination import find_leaks
+from demandlens.llm.decontamination import LEAST_WORDS, find_leaks
 from demandlens.llm.language import UNDETERMINED, is_held_out, learn_languages, predict_languages
 from demandlens.llm.line_dedup import remove_repeated_lines
 from demandlens.llm.ngram_join import similar_documents
@@ -41,8 +41,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents that hold no item of the benchmark; an item of a few words is a phrase that any text may hold."""
+    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), LEAST_WORDS)
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
