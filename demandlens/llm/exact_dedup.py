@@ -55,7 +55,8 @@ def update_index(spark: SparkSession, documents: str, checkpoint: str) -> DataFr
     schema = spark.read.parquet(documents).select("doc_id", "text").schema
     # As a glob the path may name one file as well as a folder of files.
     found = f"{documents[:-1]}[{documents[-1]}]"
-    seen = (spark.readStream.schema(schema).parquet(found)
+    # Files count however old they look beside those read before.
+    seen = (spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(found)
             .select(F.sha2(normal_text(F.col("text")), 256).alias("text_sha256"), "doc_id",
                     F.col("_metadata.file_path").alias("file")))
     index = seen.groupBy("text_sha256").agg(
@@ -78,14 +79,16 @@ def mark_copies(docs: DataFrame, index: DataFrame) -> DataFrame:
     same rows; other columns are ignored. Returns doc_id, keep_id, group_size,
     kept and text_sha256 for every row. The largest doc_id of a group stays; a
     null or empty text is a text like any other; rows that repeat the kept
-    doc_id stay with it. Should a text have the digest of another without being
+    doc_id stay with it. A text that the index lacks stays. Should a text have the digest of another without being
     equal to it, it stays too, under its own id.
     """
     text = normal_text(F.col("text"))
     known = index.select("text_sha256", "keep_id", "group_size")
     rows = (docs.select("doc_id", text.alias("text"))
             .withColumn("text_sha256", F.sha2("text", 256))
-            .join(known, "text_sha256")
+            .join(known, "text_sha256", "left")
+            .withColumns({"keep_id": F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")),
+                          "group_size": F.coalesce("group_size", F.lit(1))})
             .withColumn("text", F.when(F.col("group_size") > 1, F.col("text"))))
     rows = store(rows, "exact-hits")
     stays = F.col("doc_id").eqNullSafe(F.col("keep_id"))
