@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demandlens.operators import marts as M
 from demandlens.operators.checks import star_schema_checks
