@@ -29,7 +29,8 @@ LEAST_DOCUMENTS = 3
 LEAST_SHARE = 0.3
 CELLS_PER_NGRAM = 8
 PROBES = 3
-MOST_LANGUAGES = 64
+#: Languages in one bitmask; more languages take more masks a cell.
+MASK_BITS = 64
 
 
 @lru_cache(maxsize=1)
@@ -65,7 +66,10 @@ def ngrams(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageFilter:
-    """The filter: languages in bit order, cells of language bitmasks, and chance hits by language."""
+    """The filter: languages in bit order, cells of language bitmasks, and chance hits by language.
+
+    ``cells`` has a row for every 64 languages.
+    """
 
     languages: list[str]
     cells: np.ndarray
@@ -74,10 +78,11 @@ class LanguageFilter:
     @classmethod
     def build(cls, languages: list[str], found: np.ndarray, masks: np.ndarray) -> LanguageFilter:
         size = 1 << max(10, int(len(found) * CELLS_PER_NGRAM - 1).bit_length())
-        cells = np.zeros(size, dtype=np.uint64)
+        cells = np.zeros((len(masks), size), dtype=np.uint64)
         for cell in _probes(found, size):
-            np.bitwise_or.at(cells, cell, masks)
-        full = [((cells >> np.uint64(i)) & np.uint64(1)).mean() for i in range(len(languages))]
+            for row, mask in zip(cells, masks):
+                np.bitwise_or.at(row, cell, mask)
+        full = [_has(cells, i).mean() for i in range(len(languages))]
         return cls(languages, cells, np.array(full) ** PROBES)
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -85,17 +90,21 @@ class LanguageFilter:
         found = ngrams(text) if text else np.zeros(0, dtype=np.uint64)
         if not len(found) or not self.languages:
             return UNDETERMINED, 0.0
-        first, *more = _probes(found, len(self.cells))
-        masks = self.cells[first]
+        first, *more = _probes(found, self.cells.shape[1])
+        masks = self.cells[:, first]
         for cell in more:
-            masks &= self.cells[cell]
-        hits = np.array([int(((masks >> np.uint64(i)) & np.uint64(1)).sum())
-                         for i in range(len(self.languages))])
+            masks &= self.cells[:, cell]
+        hits = np.array([int(_has(masks, i).sum()) for i in range(len(self.languages))])
         known = (hits / len(found) - self.chance) / np.maximum(1 - self.chance, 1e-9)
         best = int(known.argmax())
         return self.languages[best], float(min(1.0, max(0.0, known[best])))
 
 
+def _has(masks: np.ndarray, language: int) -> np.ndarray:
+    """1 for every mask with the bit of a language, else 0."""
+    return (masks[language // MASK_BITS] >> np.uint64(language % MASK_BITS)) & np.uint64(1)
+
+
 def _probes(found: np.ndarray, size: int):
     step = (found >> np.uint64(32)) | np.uint64(1)
     for k in range(PROBES):
@@ -119,19 +128,15 @@ def learn_languages(labelled: DataFrame, documents: int = LEARNED_DOCUMENTS) ->
     """Build the filter from documents with text and lang.
 
     Learns from about ``documents`` texts of each language, chosen by a hash of
-    the text, or from all if there are fewer; rows with nulls are left out.
+    the text, or from all if there are fewer; rows with nulls are left out. Any
+    number of languages will do; one count for each comes to the driver.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count()
-              .orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES + 1).collect()}
-    if len(counts) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages are labelled")
+    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
-        return LanguageFilter.build([], np.zeros(0, np.uint64), np.zeros(0, np.uint64))
-    share = F.lit(0.0)
-    for lang in languages:
-        share = F.when(F.col("lang") == lang, documents / counts[lang]).otherwise(share)
+        return LanguageFilter.build([], np.zeros(0, np.uint64), np.zeros((1, 0), np.uint64))
+    share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, documents / counts[lang])])[F.col("lang")]
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
     held = (chosen.mapInArrow(_held, "lang string, ngram long, n long").groupBy("ngram", "lang")
             .agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS))
@@ -139,15 +144,19 @@ def learn_languages(labelled: DataFrame, documents: int = LEARNED_DOCUMENTS) ->
                              for x in (lang, float(min(documents, counts[lang])))])
     held = held.withColumn("share", F.col("n") / by_lang[F.col("lang")])
     bit = F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, i)])
+    kept = F.filter("of", lambda x: x["share"] >= LEAST_SHARE * F.col("most"))
+
+    def mask(first: int) -> F.Column:
+        inside = F.filter(kept, lambda x: (x["bit"] >= first) & (x["bit"] < first + MASK_BITS))
+        return F.aggregate(inside, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), x["bit"] - first)))
+
+    firsts = range(0, len(languages), MASK_BITS)
     rows = (held.groupBy("ngram").agg(F.collect_list(F.struct("share", bit[F.col("lang")].alias("bit")))
                                       .alias("of"), F.max("share").alias("most"))
-            .select("ngram", F.aggregate(
-                F.filter("of", lambda x: x["share"] >= LEAST_SHARE * F.col("most")),
-                F.lit(0).cast("long"),
-                lambda mask, x: mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), x["bit"])))
-                .alias("mask")).toPandas())
-    return LanguageFilter.build(languages, rows["ngram"].to_numpy(np.int64).astype(np.uint64),
-                                rows["mask"].to_numpy(np.int64).astype(np.uint64))
+            .select("ngram", *[mask(first).alias(f"mask_{first}") for first in firsts]).toPandas())
+    masks = np.array([rows[f"mask_{first}"].to_numpy(np.int64).astype(np.uint64) for first in firsts])
+    return LanguageFilter.build(languages, rows["ngram"].to_numpy(np.int64).astype(np.uint64), masks)
 
 
 def predict_languages(docs: DataFrame, learned: LanguageFilter) -> DataFrame:

@@ -132,6 +132,21 @@ def test_texts_without_letters_have_no_language(spark):
     assert [learned.predict(t)[0] for t in (None, "", "12 %$", "the cat", "und die")] == ["und"] * 3 + ["en", "de"]
 
 
+def test_more_languages_than_a_mask_has_bits(spark):
+    """Made-up languages, each with words of its own."""
+    draw = np.random.default_rng(6)
+    words = {f"l{i:03}": ["".join(draw.choice(list("abcdefghijklmnop"), 7)) for _ in range(6)] for i in range(130)}
+    rows = [(" ".join(of), lang) for lang, of in words.items() for _ in range(3)]
+    learned = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(learned.cells) == 3
+    assert [learned.predict(" ".join(reversed(of)))[0] for of in words.values()] == list(words)
+    docs = spark.createDataFrame([(1, None, "x"), (2, "", "x")], "doc_id long, text string, lang_pred string")
+    assert {tuple(r) for r in language.predict_languages(docs, learned).collect()} == {
+        (1, None, "und", 0.0), (2, "", "und", 0.0)}
+    assert language.predict_languages(docs.limit(0), learned).count() == 0
+    assert language.learn_languages(docs.limit(0).withColumnRenamed("lang_pred", "lang")).predict("any text") == ("und", 0.0)
+
+
 def test_edits_equal_a_plain_table():
     item, text = np.array([1, 2, 3, 4]), np.array([9, 1, 3, 5, 4, 9])
     assert edits(item, text) == 2 and edits(item, np.array([0, 1, 2, 3, 4])) == 0
