@@ -3,6 +3,10 @@
 Documents without a recognisable language go, then repeated chunks of lines,
 near copies and documents that hold benchmark items; the rest is packed into
 training sequences. Each stage is written as Parquet before the next reads it.
+
+An empty table passes through all stages. Null and empty texts have no language
+and go in the first one; rows without doc_id are documents like any other until
+a stage says otherwise.
 """
 
 from __future__ import annotations
@@ -35,9 +39,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of similar ones, the one with the smallest doc_id."""
-    copies = similar_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of every group of similar ones, the one with the smallest doc_id.
+
+    Texts that share a doc_id are judged each on its own; of rows equal in
+    doc_id and text one stays. Texts without words are similar to none.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    found = store(similar_documents(docs.select(key.alias("doc_id"), "text")), "corpus-copies")
+    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("key")).distinct()
+    again = (found.where("doc_id = component_id").groupBy(F.col("doc_id").alias("key")).count()
+             .where("count > 1").select("key"))
+    rest = docs.select(key.alias("key"), F.struct("*").alias("doc")).join(copies, "key", "left_anti")
+    return (rest.join(again, "key", "left_anti")
+            .unionByName(rest.join(again, "key", "left_semi").dropDuplicates(["key"])).select("doc.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
