@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from demandlens.operators.customers import resolve_gender_conflicts
+from demandlens.operators.dedup import dedup_transactions, split_repeated
 from demandlens.operators.grouped import join_split
 
 
@@ -11,7 +12,7 @@ def test_a_hot_key_is_dealt_out_and_joined_right(spark):
         F.when(F.col("id") % 3 == 0, "walk-in").when(F.col("id") % 3 == 1, F.col("id").cast("string"))
         .alias("key"), "id")
     values = rows.where("key is not null").groupBy("key").agg(F.count("*").alias("n"))
-    joined = join_split(rows, values, ["key"])
+    joined = join_split(rows, values, ["key"], few=0)
     assert joined.columns == ["key", "id", "n"]
     found = {(r.key, r.id): r.n for r in joined.collect()}
     assert len(found) == 3000
@@ -26,3 +27,28 @@ def test_conflicted_hot_customer_is_repaired(spark):
     out = resolve_gender_conflicts(df).collect()
     assert len(out) == 301
     assert {(r.customer_id, r.gender) for r in out} == {("walk-in", "Female"), (None, "Male")}
+
+
+def _moved(df):
+    """The lines of the physical plan that move rows between tasks."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_few_values_go_to_the_rows(spark):
+    rows = spark.range(1000).select(F.when(F.col("id") > 9, F.col("id") % 7).alias("key"), "id")
+    joined = join_split(rows, rows.where("key is not null").groupBy("key").agg(F.max("id").alias("last")), ["key"])
+    assert not _moved(joined)
+    assert {(r.key, r.last) for r in joined.collect()} == {(None, None)} | {
+        (k, max(i for i in range(10, 1000) if i % 7 == k)) for k in range(7)}
+
+
+def test_only_rows_with_a_repeated_id_are_grouped(spark):
+    ids = [None, None, "a", "b", "b", "c", "c", "c"]
+    rows = spark.createDataFrame([(t, "f", i) for i, t in enumerate(ids)],
+                                 "transaction_id string, src_file string, src_row long")
+    for few in (100, 1):
+        again, others = split_repeated(rows, F.xxhash64("transaction_id"), few)
+        assert again.count() == (8 if few == 1 else 7) and (others is None) == (few == 1)
+    kept = dedup_transactions(rows).collect()
+    assert sorted(r.src_row for r in kept) == [0, 1, 2, 3, 5]
