@@ -10,6 +10,7 @@ from demandlens.plans.audit import RULES, cleaning_report, dropped_sales, follow
 from demandlens.plans.publish import save_by_month
 from demandlens.schema import CANONICAL_FIELDS
 from tests.frames import assert_same_rows
+from tests.test_joins import moved
 
 #: The canonical fields of the made-up layout with transaction IDs.
 WITH_ID = ["transaction_id", "customer_id", "category", "brand", "price_per_unit", "quantity", "total_spent",
@@ -58,6 +59,12 @@ def test_every_dropped_row_names_its_cause(followed):
         ("a.csv", 4): ("resolve_gender_conflicts", "gender", "F"), ("b.csv", 3): ("resolve_gender_conflicts", "gender", "M")}
 
 
+def test_dropped_rows_are_listed_where_they_are(spark, followed):
+    dropped = dropped_sales(follow_rows(_rows(spark), changes=False))
+    assert not moved(dropped)
+    assert_same_rows(dropped.toPandas(), dropped_sales(followed).toPandas())
+
+
 def test_report_counts_every_rule(followed):
     report = {(r.src_file, r.rule): r for r in cleaning_report(followed).collect()}
     assert len(report) == 3 * len(RULES)
